@@ -27,7 +27,7 @@ def missing_values(df: DataFrame, table_name: str) -> DataFrame:
     return (wide.select("__n", long)
             .select(F.lit(table_name).alias("table_name"), "s.column_name",
                     F.col("s.Missing_Values").cast("long").alias("Missing_Values"),
-                    percent("s.Missing_Values", "__n").alias("Percent_of_Total_Values"))
+                    percent(F.col("s.Missing_Values"), F.col("__n")).alias("Percent_of_Total_Values"))
             .where(F.col("Missing_Values") > 0))
 
 
