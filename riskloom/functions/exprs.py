@@ -1,7 +1,12 @@
-"""Row-wise ``Column`` builders used by the feature builders.
+"""Row-wise expression builders used by the feature builders.
 
-All of them compile to built-in Spark expressions, so they stay inside
-whole-stage code generation; none is a Python UDF.
+Each builder renders SQL text (the ``*_sql`` form, for wide ``selectExpr`` and
+``spark.sql`` stages) and has a ``Column`` form that wraps the same text, so a
+whole expression costs one round trip to the JVM however many terms it has.
+All of them are built-in Spark expressions inside whole-stage code
+generation; none is a Python UDF.
+
+Arguments are column names, or :class:`Sql` for raw SQL text.
 """
 
 from __future__ import annotations
@@ -11,80 +16,94 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskloom.operators.sqltext import ident, literal
+
 INF = float("inf")
 
 
+class Sql(str):
+    """Raw SQL text passed where a column name is expected."""
+
+
 def qcol(name: str) -> Column:
     """Reference a column by its exact name, even with dots, spaces or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(ident(name))
+
 
+def x(c: str) -> str:
+    """SQL for a column name or raw SQL text."""
+    return str(c) if isinstance(c, Sql) else ident(c)
 
-def as_col(c: Column | str) -> Column:
-    return qcol(c) if isinstance(c, str) else c
 
+def dbl(c: str) -> str:
+    return f"CAST({x(c)} AS DOUBLE)"
 
-def ratio(a: Column | str, b: Column | str, on_zero: str = "null") -> Column:
+
+def ratio_sql(a: str, b: str, on_zero: str = "null") -> str:
     """``a / b`` as a double.
 
     ``on_zero='null'`` (default): NULL when an operand is NULL or ``b`` is 0.
     ``on_zero='inf'``: x/0 is +inf for positive x, -inf for negative x, NULL for 0/0,
     the arithmetic a dataframe library without ANSI checks would produce.
     """
-    a, b = as_col(a).cast("double"), as_col(b).cast("double")
-    safe = F.try_divide(a, b)
+    num, den = dbl(a), dbl(b)
+    safe = f"try_divide({num}, {den})"
     if on_zero == "null":
         return safe
     if on_zero != "inf":
         raise ValueError(f"unknown on_zero mode {on_zero!r}")
-    return (F.when(b == 0, F.when(a > 0, F.lit(INF)).when(a < 0, F.lit(-INF)))
-            .otherwise(safe))
+    return (f"CASE WHEN {den} = 0 THEN (CASE WHEN {num} > 0 THEN {literal(INF)} "
+            f"WHEN {num} < 0 THEN {literal(-INF)} END) ELSE {safe} END")
+
+
+def ratio(a: str, b: str, on_zero: str = "null") -> Column:
+    return F.expr(ratio_sql(a, b, on_zero))
 
 
-def scaled_ratio(a: Column | str, b: Column | str, scale: float, on_zero: str = "null") -> Column:
+def scaled_ratio(a: str, b: str, scale: float, on_zero: str = "null") -> Column:
     """``a * scale / b``, for instance years against days."""
-    return ratio(as_col(a).cast("double") * F.lit(float(scale)), b, on_zero)
+    return F.expr(ratio_sql(Sql(f"({dbl(a)} * {literal(float(scale))})"), b, on_zero))
 
 
-def smoothed_ratio(a: Column | str, b: Column | str, on_zero: str = "null") -> Column:
+def smoothed_ratio(a: str, b: str, on_zero: str = "null") -> Column:
     """``a / (1 + b)``; the 1 keeps a zero count or amount from dividing by zero."""
-    return ratio(a, F.lit(1.0) + as_col(b).cast("double"), on_zero)
+    return F.expr(ratio_sql(a, Sql(f"(1.0D + {dbl(b)})"), on_zero))
 
 
-def positive_gap(a: Column | str, b: Column | str, null_as_zero: bool = False) -> Column:
+def positive_gap_sql(a: str, b: str, null_as_zero: bool = False) -> str:
     """``max(a - b, 0)``. A NULL operand gives NULL, or 0 with ``null_as_zero``."""
-    d = as_col(a).cast("double") - as_col(b).cast("double")
+    d = f"({dbl(a)} - {dbl(b)})"
     if null_as_zero:
-        return F.when(d > 0, d).otherwise(F.lit(0.0))
-    return F.when(d > 0, d).when(d <= 0, F.lit(0.0))
+        return f"CASE WHEN {d} > 0 THEN {d} ELSE 0.0D END"
+    return f"CASE WHEN {d} > 0 THEN {d} WHEN {d} <= 0 THEN 0.0D END"
+
+
+def positive_gap(a: str, b: str, null_as_zero: bool = False) -> Column:
+    return F.expr(positive_gap_sql(a, b, null_as_zero))
 
 
-def map_values(c: Column | str, mapping: Mapping[str, int]) -> Column:
+def map_values(c: str, mapping: Mapping[str, int]) -> Column:
     """Exact-match lookup: mapped values become their code, anything else NULL."""
-    c = as_col(c)
-    out = None
-    for key, code in mapping.items():
-        out = (F.when(c == F.lit(key), F.lit(code)) if out is None
-               else out.when(c == F.lit(key), F.lit(code)))
-    return out.cast("int")
+    cases = " ".join(f"WHEN {x(c)} = {literal(k)} THEN {int(v)}" for k, v in mapping.items())
+    return F.expr(f"CAST(CASE {cases} END AS INT)")
 
 
-def indicator(c: Column | str, value: str) -> Column:
+def indicator(c: str, value: str) -> Column:
     """1 when ``c`` equals ``value`` exactly, else 0 (NULL included)."""
-    return F.when(as_col(c) == F.lit(value), F.lit(1)).otherwise(F.lit(0))
+    return F.expr(f"CASE WHEN {x(c)} = {literal(value)} THEN 1 ELSE 0 END")
 
 
-def row_sum(cols: Sequence[Column | str], skip_null: bool = True) -> Column:
+def row_sum_sql(cols: Sequence[str], skip_null: bool = True) -> str:
     """Sum across a row. ``skip_null`` treats NULL as 0; otherwise any NULL makes it NULL."""
-    terms = [as_col(c) for c in cols]
-    if skip_null:
-        terms = [F.coalesce(t, F.lit(0)) for t in terms]
-    out = terms[0]
-    for t in terms[1:]:
-        out = out + t
-    return out
+    terms = [f"coalesce({x(c)}, 0)" if skip_null else x(c) for c in cols]
+    return "(" + " + ".join(terms) + ")"
 
 
-def row_kurtosis(cols: Sequence[Column | str]) -> Column:
+def row_sum(cols: Sequence[str], skip_null: bool = True) -> Column:
+    return F.expr(row_sum_sql(cols, skip_null))
+
+
+def row_kurtosis_sql(cols: Sequence[str]) -> str:
     """Bias-corrected excess kurtosis across a row's non-NULL values.
 
     With n values, S2 and S4 the sums of squared and fourth-power deviations:
@@ -95,39 +114,50 @@ def row_kurtosis(cols: Sequence[Column | str]) -> Column:
     expression linear in the number of columns; it is exact for the 0/1 and
     small-integer flags it summarises.
     """
-    xs = [as_col(c).cast("double") for c in cols]
-    present = [x.isNotNull() for x in xs]
-
-    def power_sum(k: int) -> Column:
-        return row_sum([F.when(p, F.pow(x, k) if k > 1 else x).otherwise(F.lit(0.0))
-                        for x, p in zip(xs, present)], skip_null=False)
+    def power_sum(k: int) -> str:
+        terms = [f"coalesce(power({dbl(c)}, {k}), 0.0D)" if k > 1 else f"coalesce({dbl(c)}, 0.0D)"
+                 for c in cols]
+        return "(" + " + ".join(terms) + ")"
 
-    n = row_sum([F.when(p, F.lit(1.0)).otherwise(F.lit(0.0)) for p in present], skip_null=False)
+    n = "(" + " + ".join(f"CASE WHEN {x(c)} IS NULL THEN 0.0D ELSE 1.0D END" for c in cols) + ")"
     p1, p2, p3, p4 = (power_sum(k) for k in (1, 2, 3, 4))
-    m = p1 / n
-    s2 = p2 - m * p1
-    s4 = p4 - 4 * m * p3 + 6 * m * m * p2 - 3 * n * m * m * m * m
-    d = (n - 2) * (n - 3)
-    k = n * (n + 1) * (n - 1) * s4 / (d * s2 * s2) - 3 * (n - 1) * (n - 1) / d
-    return (F.when(n < 4, F.lit(None).cast("double"))
-            .when(F.abs(s2) <= F.lit(1e-12) * F.greatest(p2, F.lit(1.0)), F.lit(0.0))
-            .otherwise(k))
+    m = f"({p1} / {n})"
+    s2 = f"({p2} - {m} * {p1})"
+    s4 = f"({p4} - 4 * {m} * {p3} + 6 * {m} * {m} * {p2} - 3 * {n} * power({m}, 4))"
+    d = f"(({n} - 2) * ({n} - 3))"
+    k = (f"({n} * ({n} + 1) * ({n} - 1) * {s4} / ({d} * {s2} * {s2}) "
+         f"- 3 * ({n} - 1) * ({n} - 1) / {d})")
+    return (f"CASE WHEN {n} < 4 THEN CAST(NULL AS DOUBLE) "
+            f"WHEN abs({s2}) <= 1e-12 * greatest({p2}, 1.0D) THEN 0.0D ELSE {k} END")
+
+
+def row_kurtosis(cols: Sequence[str]) -> Column:
+    return F.expr(row_kurtosis_sql(cols))
 
 
-def percent(n: Column | str, total: Column | str, digits: int = 2) -> Column:
+def percent_sql(n: str, total: str, digits: int = 2) -> str:
     """Percentage ``n / total * 100`` rounded half to even."""
-    return F.bround(ratio(as_col(n), as_col(total)) * F.lit(100.0), digits)
+    return f"bround({ratio_sql(n, total)} * 100.0D, {int(digits)})"
 
 
-def null_sentinel(c: Column | str, value: float) -> Column:
-    """NULL where ``c`` equals the placeholder ``value``."""
-    return F.nullif(as_col(c), F.lit(value))
+def percent(n: str, total: str, digits: int = 2) -> Column:
+    return F.expr(percent_sql(n, total, digits))
 
 
-def non_finite_to_null(c: Column | str) -> Column:
+def null_sentinel(c: str, value: float) -> Column:
+    """NULL where ``c`` equals the placeholder ``value``; the type is kept."""
+    return F.expr(f"nullif({x(c)}, {literal(value)})")
+
+
+def non_finite_to_null_sql(c: str) -> str:
     """NULL for NaN and +-infinity; models reject non-finite inputs."""
-    c = as_col(c).cast("double")
-    return F.when(F.isnan(c) | (F.abs(c) == F.lit(INF)), F.lit(None).cast("double")).otherwise(c)
+    v = dbl(c)
+    return (f"CASE WHEN isnan({v}) OR abs({v}) = {literal(INF)} THEN CAST(NULL AS DOUBLE) "
+            f"ELSE {v} END")
+
+
+def non_finite_to_null(c: str) -> Column:
+    return F.expr(non_finite_to_null_sql(c))
 
 
 def columns_like(names: Iterable[str], contains: str = "", without: str | None = None) -> list[str]:

@@ -12,23 +12,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.exprs import percent, qcol
+from riskloom.functions.exprs import Sql, percent_sql, qcol
+from riskloom.operators.sqltext import ident, literal
 from riskloom.operators.rollup import string_columns
 
 
 def missing_values(df: DataFrame, table_name: str) -> DataFrame:
     """Columns holding NULLs: count and percentage of rows (rounded half to even, 2 places)."""
     cols = df.columns
-    wide = df.agg(F.count(F.lit(1)).alias("__n"),
-                  *[F.count_if(qcol(c).isNull()).alias(f"m{i}") for i, c in enumerate(cols)])
-    long = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"m{i}").alias("Missing_Values"))
-        for i, c in enumerate(cols)])).alias("s")
-    return (wide.select("__n", long)
-            .select(F.lit(table_name).alias("table_name"), "s.column_name",
-                    F.col("s.Missing_Values").cast("long").alias("Missing_Values"),
-                    percent(F.col("s.Missing_Values"), F.col("__n")).alias("Percent_of_Total_Values"))
-            .where(F.col("Missing_Values") > 0))
+    wide = df.selectExpr(*[f"{ident(c)} IS NULL AS m{i}" for i, c in enumerate(cols)]) \
+        .selectExpr("count(1) AS __n", *[f"count_if(m{i}) AS m{i}" for i in range(len(cols))])
+    structs = ", ".join(f"named_struct('column_name', {literal(c)}, 'Missing_Values', m{i})"
+                        for i, c in enumerate(cols))
+    return (wide.selectExpr("__n", f"explode(array({structs})) AS s")
+            .selectExpr(f"{literal(table_name)} AS table_name", "s.column_name",
+                        "CAST(s.Missing_Values AS BIGINT) AS Missing_Values",
+                        f"{percent_sql(Sql('s.Missing_Values'), '__n')} AS Percent_of_Total_Values")
+            .where("Missing_Values > 0"))
 
 
 def value_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -1,18 +1,19 @@
 """Child-to-parent rollups compiled from plain aggregation specs.
 
 A spec is a list of ``(column, [statistic, ...])`` pairs. It compiles to a list
-of aggregate ``Column``s that run in a single ``groupBy(key).agg(...)``: one
+of aggregate expressions that run in a single ``GROUP BY key``: one
 scan and one shuffle per table, with map-side partial aggregation, so a key
 that holds a large share of the rows never lands in one task as raw rows.
 
 Status segments (for example "Active credits only") are not separate passes:
-each statistic is wrapped in ``when(segment, column)`` inside the same
+each statistic is wrapped in ``CASE WHEN segment THEN column END`` inside the same
 aggregation, and guarded so an applicant with no rows in the segment gets NULL
 for every statistic of it.
 
 Category shares (the mean of a one-hot dummy per group) are computed without
-materialising dummies: ``avg(when(col == value, 1.0).otherwise(0.0))`` for each
-value in a vocabulary fitted beforehand.
+materialising dummies: ``avg(CASE WHEN col = value THEN 1.0 ELSE 0.0 END)`` for
+each value in a vocabulary fitted beforehand. Expressions are SQL text so that a
+stage of hundreds of aggregates is planned in one call.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.functions.exprs import qcol
+from riskloom.operators.sqltext import as_name, ident, literal, sql_query
 
 Spec = Sequence[tuple[str, Sequence[str]]]
 Namer = Callable[[str, str], str]
@@ -41,43 +43,51 @@ def prefixed(prefix: str) -> Namer:
     return lambda column, stat: f"{prefix}{column}_{stat.upper()}"
 
 
-def stat_column(c: Column, stat: str, empty_sum_zero: bool = False,
-                where: Column | None = None) -> Column:
-    """One aggregate of ``c``; with ``where`` only rows of the segment count."""
+def stat_sql(column: str, stat: str, empty_sum_zero: bool = False,
+             where: str | None = None) -> str:
+    """SQL for one aggregate of ``column``; with ``where`` only rows of the segment count."""
+    c = ident(column)
     if where is not None and stat != "size":
-        c = F.when(where, c)
+        c = f"CASE WHEN {where} THEN {c} END"
     if stat == "mean":
-        return F.avg(c)
-    if stat == "max":
-        return F.max(c)
-    if stat == "min":
-        return F.min(c)
+        return f"avg({c})"
+    if stat in ("max", "min"):
+        return f"{stat}({c})"
     if stat == "sum":
-        return F.coalesce(F.sum(c), F.lit(0)) if empty_sum_zero else F.sum(c)
+        return f"coalesce(sum({c}), 0)" if empty_sum_zero else f"sum({c})"
     if stat == "var":
-        return F.var_samp(c)
+        return f"var_samp({c})"
     if stat == "size":
-        return F.count_if(where) if where is not None else F.count(F.lit(1))
+        return f"count_if({where})" if where is not None else "count(1)"
     if stat == "count":
-        return F.count(c)
+        return f"count({c})"
     if stat == "nunique":
-        return F.count_distinct(c)
+        return f"count(DISTINCT {c})"
     raise ValueError(f"unknown statistic {stat!r}; expected one of {STATISTICS}")
 
 
 def compile_spec(spec: Spec, namer: Namer, empty_sum_zero: bool = False,
-                 where: Column | None = None) -> list[Column]:
-    """Aggregate columns for a spec. With ``where``, a group without segment rows gets NULLs."""
+                 where: str | None = None) -> list[str]:
+    """Aggregate expressions (SQL text) for a spec.
+
+    With ``where`` (a SQL predicate), a group without rows in the segment gets
+    NULL for every statistic, sums included.
+    """
     out = []
     for column, stats in spec:
         for stat in stats:
-            expr = stat_column(qcol(column), stat, empty_sum_zero, where)
+            expr = stat_sql(column, stat, empty_sum_zero, where)
             if where is not None:
-                expr = F.when(F.count_if(where) > 0, expr)
-            out.append(expr.alias(namer(column, stat)))
+                expr = f"CASE WHEN count_if({where}) > 0 THEN {expr} END"
+            out.append(as_name(expr, namer(column, stat)))
     return out
 
 
+def equals(column: str, value) -> str:
+    """SQL predicate: ``column`` equals ``value`` exactly."""
+    return f"{ident(column)} = {literal(value)}"
+
+
 def fit_vocabulary(df: DataFrame, columns: Sequence[str],
                    max_values: int = MAX_VOCABULARY) -> dict[str, list[str]]:
     """Distinct non-NULL values of each string column, sorted by code point.
@@ -120,44 +130,50 @@ def share_names(vocab: Mapping[str, Sequence[str]], namer: Callable[[str, str],
 
 
 def share_columns(vocab: Mapping[str, Sequence[str]], namer: Callable[[str, str], str],
-                  where: Column | None = None) -> list[Column]:
+                  where: str | None = None) -> list[str]:
     """Per value (plus NULL, named ``nan``): the fraction of the group's rows holding it."""
     out = []
     for column, values in vocab.items():
-        c = qcol(column)
-        for v in values:
-            hit = F.when(c == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0))
-            out.append(F.avg(F.when(where, hit) if where is not None else hit)
-                       .alias(namer(column, v)))
-        hit = F.when(c.isNull(), F.lit(1.0)).otherwise(F.lit(0.0))
-        out.append(F.avg(F.when(where, hit) if where is not None else hit)
-                   .alias(namer(column, NULL_VALUE_NAME)))
+        tests = [(v, equals(column, v)) for v in values]
+        tests.append((NULL_VALUE_NAME, f"{ident(column)} IS NULL"))
+        for v, test in tests:
+            hit = f"CASE WHEN {test} THEN 1.0D ELSE 0.0D END"
+            if where is not None:
+                hit = f"CASE WHEN {where} THEN {hit} END"
+            out.append(as_name(f"avg({hit})", namer(column, v)))
     return out
 
 
-def dummy_columns(vocab: Mapping[str, Sequence[str]], namer: Callable[[str, str], str]) -> list[Column]:
-    """Row-level 0/1 indicators (one-hot), one per value plus ``nan`` for NULL."""
+def dummy_columns(vocab: Mapping[str, Sequence[str]], namer: Callable[[str, str], str]) -> list[str]:
+    """Row-level 0/1 indicators (one-hot) as SQL, one per value plus ``nan`` for NULL."""
     out = []
     for column, values in vocab.items():
-        c = qcol(column)
         for v in values:
-            out.append(F.when(c == F.lit(v), F.lit(1)).otherwise(F.lit(0)).alias(namer(column, v)))
-        out.append(F.when(c.isNull(), F.lit(1)).otherwise(F.lit(0))
-                   .alias(namer(column, NULL_VALUE_NAME)))
+            out.append(as_name(f"CASE WHEN {equals(column, v)} THEN 1 ELSE 0 END",
+                               namer(column, v)))
+        out.append(as_name(f"CASE WHEN {ident(column)} IS NULL THEN 1 ELSE 0 END",
+                           namer(column, NULL_VALUE_NAME)))
     return out
 
 
-def rollup(df: DataFrame, key: str, aggs: Sequence[Column]) -> DataFrame:
-    """``groupBy(key).agg(...)`` over rows with a non-NULL key."""
-    return df.where(qcol(key).isNotNull()).groupBy(qcol(key).alias(key)).agg(*aggs)
+def rollup(df: DataFrame, key: str, aggs: Sequence[str]) -> DataFrame:
+    """``GROUP BY key`` over rows with a non-NULL key; ``aggs`` are SQL aggregate expressions."""
+    k = ident(key)
+    return sql_query(df, [k, *aggs], group_by=[k], where=f"{k} IS NOT NULL")
 
 
-def pack_map(columns: Sequence[str], value_type: str, keys: Sequence[str] | None = None) -> Column:
-    """A ``map<string, value_type>`` column from named columns; keys default to the names."""
+def pack_map_sql(columns: Sequence[str], value_type: str,
+                 keys: Sequence[str] | None = None) -> str:
+    """SQL for a ``map<string, value_type>`` built from named columns; keys default to names."""
     keys = list(columns) if keys is None else list(keys)
     if not columns:
-        return F.create_map().cast(f"map<string,{value_type}>")
+        return f"CAST(map() AS MAP<STRING,{value_type.upper()}>)"
     parts = []
     for k, c in zip(keys, columns):
-        parts += [F.lit(k), qcol(c).cast(value_type)]
-    return F.create_map(*parts)
+        parts.append(f"{literal(k)}, CAST({ident(c)} AS {value_type.upper()})")
+    return f"map({', '.join(parts)})"
+
+
+def pack_map(columns: Sequence[str], value_type: str, keys: Sequence[str] | None = None) -> Column:
+    """A ``map<string, value_type>`` column from named columns; keys default to the names."""
+    return F.expr(pack_map_sql(columns, value_type, keys))

@@ -17,6 +17,7 @@ from riskloom.functions.exprs import (
     smoothed_ratio,
 )
 from riskloom.operators.rollup import dummy_columns, fit_vocabulary, share_names, string_columns
+from riskloom.operators.sqltext import ident
 from riskloom.sources.tables import DAYS_SENTINEL
 
 KEY = "SK_ID_CURR"
@@ -118,7 +119,7 @@ def application_features_full(train: DataFrame, test: DataFrame, vocab: dict | N
         vocab = fit_vocabulary(df, text)
     dummies = dummy_columns(vocab, one_hot_name)
     keep = [c for c in df.columns if c not in text and c not in DROPPED_DOCUMENT_FLAGS]
-    out = df.select(*[qcol(c) for c in keep], *dummies)
+    out = df.selectExpr(*[ident(c) for c in keep], *dummies)
     names = share_names(vocab, one_hot_name)
     return Applications(out, names)
 

@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from riskloom.functions.exprs import qcol
 from riskloom.functions.names import clean_names
-from riskloom.operators.rollup import pack_map, string_columns
+from riskloom.operators.rollup import pack_map_sql, string_columns
+from riskloom.operators.sqltext import as_name, ident, literal, sql_query
 from riskloom.plans import applications as apps
 from riskloom.plans import history as hist
 from riskloom.session import output_path
@@ -44,16 +45,17 @@ class FeatureTable:
 
     def cleaned(self) -> DataFrame:
         """The table with every column renamed to its cleaned name."""
-        return self.df.select(*[qcol(c).alias(self.clean[c]) for c in self.df.columns])
+        return self.df.selectExpr(*[as_name(ident(c), self.clean[c]) for c in self.df.columns])
 
 
-def full_rollups(t: Tables, segments: bool = True) -> list[hist.Rollup]:
+def full_rollups(t: Tables, segments: bool = True, on_zero: str = "null") -> list[hist.Rollup]:
     """The five rich-profile rollups in join order."""
     return [
         hist.bureau_features_full(t.bureau, t.bureau_balance, segments=segments),
-        hist.previous_application_features_full(t.previous_application, segments=segments),
+        hist.previous_application_features_full(t.previous_application, segments=segments,
+                                                on_zero=on_zero),
         hist.pos_cash_features_full(t.pos_cash_balance),
-        hist.installment_features_full(t.installments_payments),
+        hist.installment_features_full(t.installments_payments, on_zero=on_zero),
         hist.credit_card_features_full(t.credit_card_balance),
     ]
 
@@ -81,7 +83,7 @@ def build_full(t: Tables, on_zero: str = "null", segments: bool = True) -> Featu
     """The rich-profile wide table with one column per feature (shares and one-hot expanded)."""
     base = apps.application_features_full(t.application_train, t.application_test,
                                           on_zero=on_zero)
-    wide = attach(base.df, [r.df for r in full_rollups(t, segments)])
+    wide = attach(base.df, [r.df for r in full_rollups(t, segments, on_zero)])
     return FeatureTable(wide, dict(zip(wide.columns, clean_names(wide.columns))))
 
 
@@ -94,7 +96,7 @@ def build_compact(t: Tables) -> DataFrame:
 def features_map(df: DataFrame, columns: list[str], keys: list[str] | None = None,
                  value_type: str = "double") -> DataFrame:
     """``SK_ID_CURR``, ``TARGET`` and the given columns packed into a ``FEATURES`` map."""
-    return df.select(KEY, LABEL, pack_map(columns, value_type, keys).alias("FEATURES"))
+    return df.selectExpr(KEY, LABEL, as_name(pack_map_sql(columns, value_type, keys), "FEATURES"))
 
 
 def write_parts(df: DataFrame, folder: str) -> tuple[str, str]:
@@ -133,10 +135,10 @@ def feature_table_compact(spark: SparkSession, base: str) -> DataFrame:
     written = read_parts(spark, folder)
     text = string_columns(written)
     numeric = [c for c in written.columns if c not in text and c not in (KEY, LABEL)]
-    return written.select(
+    return written.selectExpr(
         KEY, LABEL,
-        pack_map(numeric, "double").alias("NUMERIC_FEATURES"),
-        pack_map(text, "string").alias("TEXT_FEATURES"))
+        as_name(pack_map_sql(numeric, "double"), "NUMERIC_FEATURES"),
+        as_name(pack_map_sql(text, "string"), "TEXT_FEATURES"))
 
 
 def training_matrix(spark: SparkSession, base: str) -> DataFrame:
@@ -145,7 +147,7 @@ def training_matrix(spark: SparkSession, base: str) -> DataFrame:
     df = table.cleaned().where(qcol(LABEL).isNotNull())
     features = [table.clean[c] for c in table.feature_names
                 if table.clean[c] not in NON_FEATURES]
-    return df.select(LABEL, pack_map(features, "double").alias("FEATURES"))
+    return df.selectExpr(LABEL, as_name(pack_map_sql(features, "double"), "FEATURES"))
 
 
 def feature_name_map(spark: SparkSession, base: str) -> DataFrame:
@@ -193,17 +195,15 @@ def feature_profile(spark: SparkSession, base: str) -> DataFrame:
     cols = [table.clean[c] for c in table.feature_names]
     numeric = {f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)}
     cols = [c for c in cols if c in numeric]
-    part = F.when(qcol(LABEL).isNotNull(), F.lit("train")).otherwise(F.lit("test"))
-    aggs = [F.count(F.lit(1)).alias("__n")]
+    part = f"CASE WHEN {ident(LABEL)} IS NOT NULL THEN 'train' ELSE 'test' END"
+    aggs = [as_name(part, "part"), as_name("count(1)", "__n")]
     for i, c in enumerate(cols):
-        x = qcol(c).cast("double")
-        aggs += [F.count_if(x.isNull()).alias(f"n{i}"), F.min(x).alias(f"lo{i}"),
-                 F.max(x).alias(f"hi{i}"), F.avg(x).alias(f"mu{i}")]
-    wide = df.groupBy(part.alias("part")).agg(*aggs)
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n_null"),
-                 F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"),
-                 F.col(f"mu{i}").alias("mean"))
-        for i, c in enumerate(cols)])).alias("s")
-    return wide.select("part", F.col("__n").alias("n_rows"), stacked).select(
+        x = f"CAST({ident(c)} AS DOUBLE)"
+        aggs += [as_name(f"count_if({x} IS NULL)", f"n{i}"), as_name(f"min({x})", f"lo{i}"),
+                 as_name(f"max({x})", f"hi{i}"), as_name(f"avg({x})", f"mu{i}")]
+    wide = sql_query(df, aggs, group_by=[part])
+    structs = ", ".join(
+        f"named_struct('column_name', {literal(c)}, 'n_null', n{i}, 'min', lo{i}, "
+        f"'max', hi{i}, 'mean', mu{i})" for i, c in enumerate(cols))
+    return wide.selectExpr("part", "__n AS n_rows", f"explode(array({structs})) AS s").selectExpr(
         "s.column_name", "part", "n_rows", "s.n_null", "s.min", "s.max", "s.mean")

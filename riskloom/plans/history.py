@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.exprs import null_sentinel, positive_gap, qcol, ratio
 from riskloom.operators.rollup import (
-    Spec, compile_spec, fit_vocabulary, numeric_columns, pack_map, prefixed, rollup,
+    Spec, compile_spec, equals, fit_vocabulary, numeric_columns, pack_map_sql, prefixed, rollup,
     share_columns, share_names, string_columns,
 )
+from riskloom.operators.sqltext import as_name, ident
 from riskloom.sources.tables import DAYS_SENTINEL, ID_COLUMNS
 
 KEY = "SK_ID_CURR"
@@ -55,13 +56,13 @@ def pack_columns(df: DataFrame, columns: list[str], map_name: str, value_type: s
     for name in df.columns:
         if name in chosen:
             if not placed:
-                out.append(pack_map(columns, value_type).alias(map_name))
+                out.append(as_name(pack_map_sql(columns, value_type), map_name))
                 placed = True
             continue
-        out.append(qcol(name))
+        out.append(ident(name))
     if not placed:
-        out.append(pack_map([], value_type).alias(map_name))
-    return df.select(*out)
+        out.append(as_name(pack_map_sql([], value_type), map_name))
+    return df.selectExpr(*out)
 
 
 def _named(items: list[tuple[str, str, str]], empty_sum_zero: bool = False):
@@ -105,11 +106,12 @@ INSTALMENT_STATS_COMPACT = [
 ]
 
 
-def instalment_rows(installments: DataFrame, null_gap_as_zero: bool = False) -> DataFrame:
+def instalment_rows(installments: DataFrame, null_gap_as_zero: bool = False,
+                    on_zero: str = "null") -> DataFrame:
     """Per-payment derived columns: repayment ratio and days late or early."""
     return installments.select(
         "*",
-        ratio("AMT_PAYMENT", "AMT_INSTALMENT").alias("PAYMENT_PERCENTAGE"),
+        ratio("AMT_PAYMENT", "AMT_INSTALMENT", on_zero).alias("PAYMENT_PERCENTAGE"),
         positive_gap("DAYS_ENTRY_PAYMENT", "DAYS_INSTALMENT", null_gap_as_zero)
         .alias("DAYS_PAST_DUE"),
         positive_gap("DAYS_INSTALMENT", "DAYS_ENTRY_PAYMENT", null_gap_as_zero)
@@ -117,15 +119,16 @@ def instalment_rows(installments: DataFrame, null_gap_as_zero: bool = False) ->
     )
 
 
-def installment_features_full(installments: DataFrame, vocab: dict | None = None) -> Rollup:
+def installment_features_full(installments: DataFrame, vocab: dict | None = None,
+                              on_zero: str = "null") -> Rollup:
     """Repayment ratio, lateness, amounts and counts per applicant (rich profile)."""
-    rows = instalment_rows(installments)
+    rows = instalment_rows(installments, on_zero=on_zero)
     if vocab is None:
         vocab = fit_vocabulary(installments, string_columns(installments))
     namer = _share_namer("INSTALL_PAYMENT_")
     shares = share_columns(vocab, namer)
     aggs = (compile_spec(INSTALMENT_SPEC_FULL, prefixed("INSTALL_PAYMENT_"), empty_sum_zero=True)
-            + shares + [F.count(F.lit(1)).alias("INSTALL_COUNT")])
+            + shares + [as_name("count(1)", "INSTALL_COUNT")])
     return Rollup(rollup(rows, KEY, aggs), share_names(vocab, namer),
                   "INSTALL_PAYMENT_SHARES" if vocab else None)
 
@@ -133,7 +136,7 @@ def installment_features_full(installments: DataFrame, vocab: dict | None = None
 def installment_features_compact(installments: DataFrame) -> DataFrame:
     """The lean profile's fifteen statistics of instalment payments per applicant."""
     rows = instalment_rows(installments, null_gap_as_zero=True)
-    aggs = _named(INSTALMENT_STATS_COMPACT) + [F.count(F.lit(1)).alias("INSTALL_COUNT")]
+    aggs = _named(INSTALMENT_STATS_COMPACT) + [as_name("count(1)", "INSTALL_COUNT")]
     return rollup(rows, KEY, aggs)
 
 
@@ -161,13 +164,13 @@ def pos_cash_features_full(pos: DataFrame, vocab: dict | None = None) -> Rollup:
         vocab = fit_vocabulary(pos, string_columns(pos))
     namer = _share_namer("POP_CASH_")
     aggs = (compile_spec(POS_SPEC_FULL, prefixed("POP_CASH_"), empty_sum_zero=True)
-            + share_columns(vocab, namer) + [F.count(F.lit(1)).alias("POS_COUNT")])
+            + share_columns(vocab, namer) + [as_name("count(1)", "POS_COUNT")])
     return Rollup(rollup(pos, KEY, aggs), share_names(vocab, namer), "POP_CASH_SHARES")
 
 
 def pos_cash_features_compact(pos: DataFrame) -> DataFrame:
     """Mean and max of months and days past due, and the row count, per applicant."""
-    aggs = _named(POS_STATS_COMPACT) + [F.count(F.lit(1)).alias("POS_COUNT")]
+    aggs = _named(POS_STATS_COMPACT) + [as_name("count(1)", "POS_COUNT")]
     return rollup(pos, KEY, aggs)
 
 
@@ -181,13 +184,13 @@ def credit_card_features_full(cards: DataFrame, vocab: dict | None = None) -> Ro
     namer = _share_namer("CREDIT_CARD_")
     spec = [(c, ["max", "mean", "var"]) for c in numeric]
     aggs = (compile_spec(spec, prefixed("CREDIT_CARD_"), empty_sum_zero=True)
-            + share_columns(vocab, namer) + [F.count(F.lit(1)).alias("CREDIT_CARD_COUNT")])
+            + share_columns(vocab, namer) + [as_name("count(1)", "CREDIT_CARD_COUNT")])
     return Rollup(rollup(cards, KEY, aggs), share_names(vocab, namer), "CREDIT_CARD_SHARES")
 
 
 def credit_card_features_compact(cards: DataFrame) -> DataFrame:
     """Card balance rows per applicant."""
-    return rollup(cards, KEY, [F.count(F.lit(1)).alias("CREDIT_CARD_COUNT")])
+    return rollup(cards, KEY, [as_name("count(1)", "CREDIT_CARD_COUNT")])
 
 
 # ---------------------------------------------------------------- earlier applications
@@ -236,22 +239,21 @@ PREVIOUS_SEGMENTS = (("PRE_APP_APPROVED_", "Approved"), ("PRE_APP_REFUSED_", "Re
 
 
 def previous_application_features_full(previous: DataFrame, vocab: dict | None = None,
-                                       segments: bool = True) -> Rollup:
+                                       segments: bool = True, on_zero: str = "null") -> Rollup:
     """Earlier applications per applicant, with approved and refused segments (rich profile)."""
     rows = previous.select(
         *[null_sentinel(c, DAYS_SENTINEL).alias(c) if c in PREVIOUS_DATE_COLUMNS else qcol(c)
           for c in previous.columns],
-        ratio("AMT_CREDIT", "AMT_APPLICATION").alias("CREDIT_APP_PERCENT"))
+        ratio("AMT_CREDIT", "AMT_APPLICATION", on_zero).alias("CREDIT_APP_PERCENT"))
     if vocab is None:
         vocab = fit_vocabulary(previous, string_columns(previous))
     namer = _share_namer("PREV_APP_")
     aggs = (compile_spec(PREVIOUS_SPEC_FULL, prefixed("PREV_APP_"), empty_sum_zero=True)
             + share_columns(vocab, namer))
     if segments:
-        status = qcol("NAME_CONTRACT_STATUS")
         for prefix, value in PREVIOUS_SEGMENTS:
             aggs += compile_spec(PREVIOUS_SPEC_FULL, prefixed(prefix), empty_sum_zero=True,
-                                 where=status == F.lit(value))
+                                 where=equals("NAME_CONTRACT_STATUS", value))
     return Rollup(rollup(rows, KEY, aggs), share_names(vocab, namer), "PREV_APP_SHARES")
 
 
@@ -313,9 +315,9 @@ def bureau_credit_months(balance: DataFrame, vocab: dict | None = None) -> Rollu
     if vocab is None:
         vocab = fit_vocabulary(balance, string_columns(balance))
     namer = _share_namer("")
-    aggs = ([F.count(F.lit(1)).alias("MONTHS_BALANCE_SIZE"),
-             F.min("MONTHS_BALANCE").alias("MONTHS_BALANCE_MIN"),
-             F.max("MONTHS_BALANCE").alias("MONTHS_BALANCE_MAX")]
+    aggs = ([as_name("count(1)", "MONTHS_BALANCE_SIZE"),
+             as_name("min(MONTHS_BALANCE)", "MONTHS_BALANCE_MIN"),
+             as_name("max(MONTHS_BALANCE)", "MONTHS_BALANCE_MAX")]
             + share_columns(vocab, namer))
     return Rollup(rollup(balance, "SK_ID_BUREAU", aggs), share_names(vocab, namer), "STATUS_SHARES")
 
@@ -338,10 +340,9 @@ def bureau_features_full(bureau: DataFrame, balance: DataFrame, bureau_vocab: di
             + compile_spec(month_shares, prefixed("BUREAU_BALANCE_"))
             + share_columns(bureau_vocab, outer_namer))
     if segments:
-        active = qcol("CREDIT_ACTIVE")
         for prefix, value in BUREAU_SEGMENTS:
             aggs += compile_spec(BUREAU_SPEC_FULL, prefixed(prefix), empty_sum_zero=True,
-                                 where=active == F.lit(value))
+                                 where=equals("CREDIT_ACTIVE", value))
     shares = ([prefixed("BUREAU_BALANCE_")(n, "mean") for n in months.shares]
               + share_names(bureau_vocab, outer_namer))
     return Rollup(rollup(credits, KEY, aggs), shares, "BUREAU_BALANCE_SHARES")
@@ -349,7 +350,6 @@ def bureau_features_full(bureau: DataFrame, balance: DataFrame, bureau_vocab: di
 
 def bureau_features_compact(bureau: DataFrame, balance: DataFrame) -> DataFrame:
     """The lean profile's seventeen statistics of external credits per applicant."""
-    sizes = rollup(balance, "SK_ID_BUREAU",
-                   [F.count("MONTHS_BALANCE").alias("MONTHS_BALANCE_SIZE")])
+    sizes = rollup(balance, "SK_ID_BUREAU", [as_name("count(MONTHS_BALANCE)", "MONTHS_BALANCE_SIZE")])
     credits = bureau.join(sizes, "SK_ID_BUREAU", "left")
     return rollup(credits, KEY, _named(BUREAU_STATS_COMPACT))
