@@ -18,11 +18,11 @@ from pyspark.sql import types as T
 
 from riskloom.functions.exprs import qcol
 from riskloom.functions.names import clean_names
-from riskloom.operators.rollup import pack_map_sql, string_columns
+from riskloom.operators.rollup import fit_vocabulary, pack_map_sql, string_columns
 from riskloom.operators.sqltext import as_name, ident, literal, sql_query
 from riskloom.plans import applications as apps
 from riskloom.plans import history as hist
-from riskloom.session import output_path
+from riskloom.session import materialize, output_path
 from riskloom.sources.tables import ID_COLUMNS, Tables
 
 KEY = "SK_ID_CURR"
@@ -48,15 +48,33 @@ class FeatureTable:
         return self.df.selectExpr(*[as_name(ident(c), self.clean[c]) for c in self.df.columns])
 
 
-def full_rollups(t: Tables, segments: bool = True, on_zero: str = "null") -> list[hist.Rollup]:
+def full_vocabularies(t: Tables) -> dict[str, dict]:
+    """Category vocabularies of every rich builder, fitted on the given tables."""
+    cleaned = apps.clean_applications_full(
+        apps.stack_applications(t.application_train, t.application_test))
+
+    def fit(df: DataFrame) -> dict:
+        return fit_vocabulary(df, string_columns(df))
+
+    return {"applications": fit(cleaned), "bureau": fit(t.bureau),
+            "bureau_balance": fit(t.bureau_balance), "previous": fit(t.previous_application),
+            "pos": fit(t.pos_cash_balance), "installments": fit(t.installments_payments),
+            "cards": fit(t.credit_card_balance)}
+
+
+def full_rollups(t: Tables, segments: bool = True, on_zero: str = "null",
+                 vocabs: dict | None = None) -> list[hist.Rollup]:
     """The five rich-profile rollups in join order."""
+    v = vocabs or {}
     return [
-        hist.bureau_features_full(t.bureau, t.bureau_balance, segments=segments),
-        hist.previous_application_features_full(t.previous_application, segments=segments,
-                                                on_zero=on_zero),
-        hist.pos_cash_features_full(t.pos_cash_balance),
-        hist.installment_features_full(t.installments_payments, on_zero=on_zero),
-        hist.credit_card_features_full(t.credit_card_balance),
+        hist.bureau_features_full(t.bureau, t.bureau_balance, v.get("bureau"),
+                                  v.get("bureau_balance"), segments=segments),
+        hist.previous_application_features_full(t.previous_application, v.get("previous"),
+                                                segments=segments, on_zero=on_zero),
+        hist.pos_cash_features_full(t.pos_cash_balance, v.get("pos")),
+        hist.installment_features_full(t.installments_payments, v.get("installments"),
+                                       on_zero=on_zero),
+        hist.credit_card_features_full(t.credit_card_balance, v.get("cards")),
     ]
 
 
@@ -79,11 +97,17 @@ def attach(base: DataFrame, rollups: list[DataFrame], key: str = KEY) -> DataFra
     return out
 
 
-def build_full(t: Tables, on_zero: str = "null", segments: bool = True) -> FeatureTable:
-    """The rich-profile wide table with one column per feature (shares and one-hot expanded)."""
+def build_full(t: Tables, on_zero: str = "null", segments: bool = True,
+               vocabs: dict | None = None) -> FeatureTable:
+    """The rich-profile wide table with one column per feature (shares and one-hot expanded).
+
+    ``vocabs`` (from :func:`full_vocabularies`) fixes the encoded categories,
+    so a table built from a subset of applicants has the same columns.
+    """
+    v = vocabs or {}
     base = apps.application_features_full(t.application_train, t.application_test,
-                                          on_zero=on_zero)
-    wide = attach(base.df, [r.df for r in full_rollups(t, segments, on_zero)])
+                                          vocab=v.get("applications"), on_zero=on_zero)
+    wide = attach(base.df, [r.df for r in full_rollups(t, segments, on_zero, vocabs)])
     return FeatureTable(wide, dict(zip(wide.columns, clean_names(wide.columns))))
 
 
@@ -93,6 +117,11 @@ def build_compact(t: Tables) -> DataFrame:
     return attach(base, compact_rollups(t))
 
 
+def materialize_keys(keys: DataFrame) -> DataFrame:
+    """Write a key set once so every table restricted by it reads the same keys."""
+    return materialize(keys, "keys")
+
+
 def features_map(df: DataFrame, columns: list[str], keys: list[str] | None = None,
                  value_type: str = "double") -> DataFrame:
     """``SK_ID_CURR``, ``TARGET`` and the given columns packed into a ``FEATURES`` map."""
@@ -100,15 +129,19 @@ def features_map(df: DataFrame, columns: list[str], keys: list[str] | None = Non
 
 
 def write_parts(df: DataFrame, folder: str) -> tuple[str, str]:
-    """Write the labelled (``train``) and unlabelled (``test``) parts with one column list."""
-    train_path, test_path = f"{folder}/train", f"{folder}/test"
-    df.where(qcol(LABEL).isNotNull()).write.mode("overwrite").parquet(train_path)
-    df.where(qcol(LABEL).isNull()).write.mode("overwrite").parquet(test_path)
-    return train_path, test_path
+    """Write the labelled (``part=train``) and unlabelled (``part=test``) parts in one pass.
+
+    Both parts share one column list; partitioning the single write by part
+    computes the plan once instead of once per part.
+    """
+    part = F.when(qcol(LABEL).isNotNull(), F.lit("train")).otherwise(F.lit("test"))
+    df.withColumn("part", part).write.mode("overwrite").partitionBy("part").parquet(folder)
+    return f"{folder}/part=train", f"{folder}/part=test"
 
 
 def read_parts(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/train").unionByName(spark.read.parquet(f"{folder}/test"))
+    """Both parts of a written table, without the part column."""
+    return spark.read.parquet(folder).drop("part")
 
 
 # ---------------------------------------------------------------- jobs over a table folder

@@ -20,7 +20,7 @@ from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (
-    GBTClassifier, LogisticRegression, RandomForestClassifier,
+    GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier,
 )
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -33,11 +33,11 @@ from riskloom.functions.exprs import INF, non_finite_to_null, qcol
 from riskloom.operators.folds import assign_folds
 from riskloom.operators.metrics import binned_scores, roc_auc
 from riskloom.operators.training import (
-    Imputation, assemble, fit_gbt_fold, importances, predict_at,
+    FoldModel, Imputation, assemble, fit_gbt_fold, importances, predict_at,
 )
 from riskloom.plans import feature_table as ft
 from riskloom.plans.validation_jobs import TRAIN_SEED, TUNE_SEED, fold_auc_summary
-from riskloom.session import materialize, output_path, path_exists
+from riskloom.session import materialize, materialize_at, output_path, path_exists
 from riskloom.sources.tables import Tables
 
 KEY = "SK_ID_CURR"
@@ -78,6 +78,7 @@ class PreparedTable:
     df: DataFrame
     features: list[str]
     infinite: list[str]
+    path: str
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -109,10 +110,10 @@ def prepare_feature_table(spark: SparkSession, base: str) -> PreparedTable:
     """Build the rich table, write it once under cleaned names, list features and infinities."""
     t = Tables(spark, base)
     table = ft.build_full(t)
-    stored = materialize(table.cleaned(), "feature-table")
+    stored, path = materialize_at(table.cleaned(), "feature-table")
     features = [table.clean[c] for c in table.feature_names]
     infinite = infinite_feature_columns(t, table.clean)
-    return PreparedTable(stored, features, infinite)
+    return PreparedTable(stored, features, infinite, path)
 
 
 @dataclass
@@ -164,6 +165,7 @@ def run_kfold(spark: SparkSession, prepared: PreparedTable, preset: Preset,
 
     with ThreadPoolExecutor(max_workers=min(k, parallelism)) as pool:
         fitted = list(pool.map(fit, range(1, k + 1)))
+    save_fold_models(spark, fitted, prepared.path, folder)
     oofs, tests, imps, staged = [], [], [], []
     for fold, fm in zip(range(1, k + 1), fitted):
         valid = labelled.where(F.col("fold") == fold)
@@ -203,6 +205,38 @@ def run_kfold(spark: SparkSession, prepared: PreparedTable, preset: Preset,
                        spark.read.parquet(f"{folder}/staged_auc"), dropped)
 
 
+def save_fold_models(spark: SparkSession, fitted: list[FoldModel], table_path: str,
+                     folder: str) -> None:
+    """Save each fold's model with its fill values and chosen round, and the table it used."""
+    rows = []
+    for fm in fitted:
+        fm.model.write().overwrite().save(f"{folder}/models/fold={fm.fold}")
+        rows += [(fm.fold, fm.best, i, name, float(fm.imputation.fill[name]), table_path)
+                 for i, name in enumerate(fm.imputation.features)]
+    spark.createDataFrame(rows, "fold int, best int, position int, feature string, fill double, "
+                                "table_path string") \
+        .write.mode("overwrite").parquet(f"{folder}/models/meta")
+
+
+def load_fold_models(spark: SparkSession, folder: str) -> tuple[list[FoldModel], str]:
+    """Fold models saved by :func:`save_fold_models`, and the feature table they scored."""
+    meta = spark.read.parquet(f"{folder}/models/meta").orderBy("fold", "position").collect()
+    out, table_path = [], None
+    for fold in sorted({r["fold"] for r in meta}):
+        rows = [r for r in meta if r["fold"] == fold]
+        table_path = rows[0]["table_path"]
+        imp = Imputation([r["feature"] for r in rows], {r["feature"]: r["fill"] for r in rows})
+        model = GBTClassificationModel.load(f"{folder}/models/fold={fold}")
+        out.append(FoldModel(fold, model, imp, rows[0]["best"], rows[0]["best"]))
+    return out, table_path
+
+
+def score_with_folds(fitted: list[FoldModel], rows: DataFrame) -> DataFrame:
+    """Mean class-1 probability of the fold models (each at its chosen round) per applicant."""
+    preds = _union([predict_at(fm, rows, [KEY]) for fm in fitted])
+    return preds.groupBy(KEY).agg(F.avg("probability").alias("probability"))
+
+
 def kfold_folder(spark: SparkSession, base: str, preset: str) -> str:
     return output_path(spark, f"kfold_gbt_preset_{preset.lower()}", _run_id(base))
 

@@ -9,7 +9,6 @@ the box while cluster jobs never fall back to machine-local disk.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -83,10 +82,15 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     Used before a result is read many times (model fits, repeated scoring):
     losing an executor then re-reads files instead of recomputing the plan.
     """
+    return materialize_at(df, name)[0]
+
+
+def materialize_at(df: DataFrame, name: str = "stage") -> tuple[DataFrame, str]:
+    """Like :func:`materialize`, also returning the folder written."""
     spark = df.sparkSession
     path = fresh_path(spark, name)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path), path
 
 
 def local_path(path: str) -> str:
@@ -100,6 +104,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 
-
-def env_flag(name: str, default: str = "") -> str:
-    return os.environ.get(name, default)

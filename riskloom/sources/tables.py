@@ -144,15 +144,39 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the raw tables under one base folder: ``Tables(spark, base).bureau``."""
+    """Lazy access to the raw tables under one base folder: ``Tables(spark, base).bureau``.
 
-    def __init__(self, spark: SparkSession, base: str):
+    ``frames`` replaces named tables with given DataFrames, for instance an
+    earlier state of the data or rows restricted to some applicants.
+    """
+
+    def __init__(self, spark: SparkSession, base: str | None,
+                 frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.base = base
+        self.frames = dict(frames or {})
 
     def get(self, name: str) -> DataFrame:
+        if name in self.frames:
+            return self.frames[name]
         return read_table(self.spark, self.base, name)
 
+    def restricted(self, keys: DataFrame, key: str = "SK_ID_CURR") -> "Tables":
+        """The same tables holding only rows of the applicants in ``keys`` (one column).
+
+        Tables keyed by applicant are semi-joined on it; monthly bureau rows
+        follow their credits, which are already restricted.
+        """
+        keys = keys.select(keys.columns[0]).withColumnRenamed(keys.columns[0], key).distinct()
+        frames = {}
+        for name in RAW_TABLES:
+            if name == BUREAU_BALANCE:
+                continue
+            frames[name] = self.get(name).join(keys, key, "left_semi")
+        credits = frames[BUREAU].select("SK_ID_BUREAU").distinct()
+        frames[BUREAU_BALANCE] = self.get(BUREAU_BALANCE).join(credits, "SK_ID_BUREAU", "left_semi")
+        return Tables(self.spark, self.base, frames)
+
     @cached_property
     def application_train(self) -> DataFrame:
         return self.get(APPLICATION_TRAIN)
