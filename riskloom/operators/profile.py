@@ -56,14 +56,28 @@ def frequency_index(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return ranked.unionByName(extra)
 
 
+def single_row_counts(labels: dict[str, str], counts: dict[str, DataFrame]) -> DataFrame:
+    """One row: the ``labels`` as text columns plus each one-row, one-column count.
+
+    The counts are unioned and folded by one conditional aggregation, so no
+    join (and no join on constant keys) is involved.
+    """
+    parts = [df.select(F.lit(name).alias("__name"), F.col(df.columns[0]).cast("long").alias("__n"))
+             for name, df in counts.items()]
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    folded = stacked.agg(*[F.max(F.when(F.col("__name") == name, F.col("__n"))).alias(name)
+                           for name in counts])
+    return folded.select(*[F.lit(v).alias(k) for k, v in labels.items()], *counts)
+
+
 def row_repeats(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, distinct rows (all columns, NULL equal to NULL) and repeats of one table."""
-    n = df.agg(F.count(F.lit(1)).alias("n_rows"))
-    d = df.distinct().agg(F.count(F.lit(1)).alias("n_distinct"))
-    k = F.lit(table_name).alias("table_name")
-    return (n.select(k, "n_rows").join(d.select(k, "n_distinct"), "table_name")
-            .select("table_name", "n_rows", "n_distinct",
-                    (F.col("n_rows") - F.col("n_distinct")).alias("n_repeated")))
+    both = single_row_counts({"table_name": table_name}, {
+        "n_rows": df.agg(F.count(F.lit(1))),
+        "n_distinct": df.distinct().agg(F.count(F.lit(1)))})
+    return both.withColumn("n_repeated", F.col("n_rows") - F.col("n_distinct"))
 
 
 def orphans(child: DataFrame, key: str, parent_keys: DataFrame, child_table: str) -> DataFrame:
@@ -75,11 +89,8 @@ def orphans(child: DataFrame, key: str, parent_keys: DataFrame, child_table: str
     per_key = child.groupBy(qcol(key).alias("__key")).agg(F.count(F.lit(1)).alias("__n"))
     parents = parent_keys.select(F.col(parent_keys.columns[0]).alias("__key")).distinct()
     missing = per_key.where(F.col("__key").isNotNull()).join(parents, "__key", "left_anti")
-    total = per_key.agg(F.sum("__n").alias("n_rows"))
-    lost = missing.agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("n_orphan_rows"),
-                       F.count(F.lit(1)).alias("n_orphan_keys"))
-    k = [F.lit(child_table).alias("child_table"), F.lit(key).alias("key_column")]
-    return (total.select(*k, "n_rows")
-            .join(lost.select(*k, "n_orphan_rows", "n_orphan_keys"), ["child_table", "key_column"])
-            .select("child_table", "key_column", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
-                    "n_orphan_rows", "n_orphan_keys"))
+    out = single_row_counts({"child_table": child_table, "key_column": key}, {
+        "n_rows": per_key.agg(F.coalesce(F.sum("__n"), F.lit(0))),
+        "n_orphan_rows": missing.agg(F.coalesce(F.sum("__n"), F.lit(0))),
+        "n_orphan_keys": missing.agg(F.count(F.lit(1)))})
+    return out

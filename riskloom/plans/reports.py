@@ -430,10 +430,9 @@ def dedupe_history_tables(spark: SparkSession, base: str) -> DataFrame:
         df = t.get(name)
         df.distinct().write.mode("overwrite").parquet(f"{folder}/{name}")
         written = spark.read.parquet(f"{folder}/{name}")
-        before = df.agg(F.count(F.lit(1)).alias("n_before"))
-        after = written.agg(F.count(F.lit(1)).alias("n_after"))
-        k = F.lit(name).alias("table_name")
-        frames.append(before.select(k, "n_before").join(after.select(k, "n_after"), "table_name"))
+        frames.append(profile.single_row_counts({"table_name": name}, {
+            "n_before": df.agg(F.count(F.lit(1))),
+            "n_after": written.agg(F.count(F.lit(1)))}))
     return _union(frames)
 
 

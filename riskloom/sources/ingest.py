@@ -57,14 +57,13 @@ def ingest_table(spark: SparkSession, source: str, table: str, target: str,
     good, bad = split_valid(df, table)
     good.write.mode("overwrite").parquet(f"{target}/tables/{table}")
     bad.write.mode("overwrite").parquet(f"{target}/quarantine/{table}")
-    n_read = df.agg(F.count(F.lit(1)).alias("n_read"))
-    n_written = spark.read.parquet(f"{target}/tables/{table}").agg(
-        F.count(F.lit(1)).alias("n_written"))
-    n_rejected = spark.read.parquet(f"{target}/quarantine/{table}").agg(
-        F.count(F.lit(1)).alias("n_rejected"))
-    k = F.lit(table).alias("table_name")
-    return (n_read.select(k, "n_read").join(n_written.select(k, "n_written"), "table_name")
-            .join(n_rejected.select(k, "n_rejected"), "table_name"))
+    from riskloom.operators.profile import single_row_counts
+
+    return single_row_counts({"table_name": table}, {
+        "n_read": df.agg(F.count(F.lit(1))),
+        "n_written": spark.read.parquet(f"{target}/tables/{table}").agg(F.count(F.lit(1))),
+        "n_rejected": spark.read.parquet(f"{target}/quarantine/{table}").agg(
+            F.count(F.lit(1)))})
 
 
 def ingest_raw_tables(spark: SparkSession, base: str, target: str | None = None,
