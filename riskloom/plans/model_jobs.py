@@ -37,8 +37,10 @@ from riskloom.operators.training import (
 )
 from riskloom.plans import feature_table as ft
 from riskloom.plans.validation_jobs import TRAIN_SEED, TUNE_SEED, fold_auc_summary
-from riskloom.session import materialize, materialize_at, output_path, path_exists
-from riskloom.sources.tables import Tables
+from riskloom.session import (
+    input_fingerprint, materialize, materialize_at, output_path, path_exists,
+)
+from riskloom.sources.tables import RAW_TABLES, Tables, table_path
 
 KEY = "SK_ID_CURR"
 LABEL = "TARGET"
@@ -62,7 +64,7 @@ class Preset:
 PRESET_A = Preset("A", dict(stepSize=0.034825, maxDepth=5, subsamplingRate=0.890082,
                             featureSubsetStrategy="0.973973", minInfoGain=0.028509,
                             minInstancesPerNode=45),
-                  budget=1000, patience=PATIENCE, drop_infinite=False)
+                  budget=200, patience=PATIENCE, drop_infinite=False)
 PRESET_B = Preset("B", dict(stepSize=0.391955, maxDepth=6, subsamplingRate=0.853535,
                             featureSubsetStrategy="all", minInfoGain=0.000147),
                   budget=100, patience=None, drop_infinite=True)
@@ -89,6 +91,11 @@ def _run_id(base: str) -> str:
     return hashlib.sha1(base.encode()).hexdigest()[:12]
 
 
+def input_tag(spark: SparkSession, base: str) -> str:
+    """Identifies the input tables' current files, so stored outputs match their inputs."""
+    return input_fingerprint(spark, [table_path(base, t) for t in RAW_TABLES])
+
+
 def infinite_feature_columns(t: Tables, clean: dict[str, str]) -> list[str]:
     """Features that hold +-infinity when x/0 is infinite, in the train or the test part.
 
@@ -238,13 +245,35 @@ def score_with_folds(fitted: list[FoldModel], rows: DataFrame) -> DataFrame:
 
 
 def kfold_folder(spark: SparkSession, base: str, preset: str) -> str:
-    return output_path(spark, f"kfold_gbt_preset_{preset.lower()}", _run_id(base))
+    return output_path(spark, f"kfold_gbt_preset_{preset.lower()}", input_tag(spark, base))
+
+
+def stored_kfold(spark: SparkSession, folder: str) -> KFoldResult | None:
+    """A finished run's outputs, if every one of them was written."""
+    tables = ("submission", "oof", "fold_auc", "importances", "top_features", "staged_auc",
+              "dropped_infinite")
+    if not all(path_exists(spark, f"{folder}/{t}/_SUCCESS") for t in tables):
+        return None
+    def read(t: str) -> DataFrame:
+        return spark.read.parquet(f"{folder}/{t}")
+
+    submission = spark.read.schema(f"{KEY} bigint, {LABEL} double").option("header", True) \
+        .csv(f"{folder}/submission")
+    dropped = [r[0] for r in read("dropped_infinite").collect()]
+    return KFoldResult(submission, read("oof"), read("fold_auc"), read("importances"),
+                       read("top_features"), read("staged_auc"), dropped)
 
 
 def kfold_gbt(spark: SparkSession, base: str, preset: str,
-              prepared: PreparedTable | None = None) -> KFoldResult:
+              prepared: PreparedTable | None = None, reuse: bool = True) -> KFoldResult:
+    """Run one preset, or return the stored outputs of a finished run on the same inputs."""
+    folder = kfold_folder(spark, base, preset)
+    if reuse:
+        stored = stored_kfold(spark, folder)
+        if stored is not None:
+            return stored
     prepared = prepared or prepare_feature_table(spark, base)
-    return run_kfold(spark, prepared, PRESETS[preset], kfold_folder(spark, base, preset))
+    return run_kfold(spark, prepared, PRESETS[preset], folder)
 
 
 def kfold_gbt_preset_a(spark: SparkSession, base: str) -> DataFrame:
@@ -264,19 +293,19 @@ def kfold_gbt_preset_c(spark: SparkSession, base: str) -> DataFrame:
 
 def train_all_and_submit(spark: SparkSession, base: str) -> DataFrame:
     """Build the feature table once, run the three presets, return all three submissions."""
-    prepared = prepare_feature_table(spark, base)
+    prepared = None
     frames = []
     for name in ("A", "B", "C"):
+        if prepared is None and stored_kfold(spark, kfold_folder(spark, base, name)) is None:
+            prepared = prepare_feature_table(spark, base)
         result = kfold_gbt(spark, base, name, prepared)
         frames.append(result.submission.select(F.lit(name).alias("model"), KEY, LABEL))
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
 def _stored_or_run(spark: SparkSession, base: str, preset: str, table: str) -> DataFrame:
-    folder = kfold_folder(spark, base, preset)
-    if not path_exists(spark, f"{folder}/{table}/_SUCCESS"):
-        kfold_gbt(spark, base, preset)
-    return spark.read.parquet(f"{folder}/{table}")
+    kfold_gbt(spark, base, preset)
+    return spark.read.parquet(f"{kfold_folder(spark, base, preset)}/{table}")
 
 
 def top_feature_importances(spark: SparkSession, base: str) -> DataFrame:

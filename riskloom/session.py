@@ -93,6 +93,29 @@ def materialize_at(df: DataFrame, name: str = "stage") -> tuple[DataFrame, str]:
     return spark.read.parquet(path), path
 
 
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short hash of the files under ``paths``: names, sizes and modification times.
+
+    Jobs key their stored outputs by it, so a rerun on unchanged inputs can
+    reuse them and changed inputs never see stale results.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(conf)
+        statuses = fs.globStatus(hpath) or []
+        for status in statuses:
+            it = fs.listFiles(status.getPath(), True)
+            while it.hasNext():
+                f = it.next()
+                parts.append(f"{f.getPath().toString()}|{f.getLen()}|{f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local tooling can open the path."""
     return path[len("file:"):] if path.startswith("file:") else path
