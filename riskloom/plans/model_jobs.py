@@ -29,7 +29,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.exprs import INF, non_finite_to_null, qcol
+from riskloom.functions.exprs import INF, non_finite_to_null, non_finite_to_null_sql, qcol
 from riskloom.operators.folds import assign_folds
 from riskloom.operators.metrics import binned_scores, roc_auc
 from riskloom.operators.training import (
@@ -389,12 +389,31 @@ def compact_model_input(spark: SparkSession, base: str) -> tuple[DataFrame, list
     return wide, numeric, text
 
 
-def _grid_search(spark: SparkSession, base: str, estimator, name: str) -> DataFrame:
+@dataclass
+class CompactInput:
+    """The lean table's labelled and test rows with a preparation fitted on labelled rows."""
+
+    labelled: DataFrame
+    test: DataFrame
+    prep: object
+
+
+def compact_vectors(spark: SparkSession, base: str, seed: int = TUNE_SEED) -> CompactInput:
+    """Encode text columns and impute NULLs, fitted on labelled rows only.
+
+    Text columns get frequency-ordered one-hot vectors (NULL and unseen values
+    all zeros); numeric columns have non-finite values turned into NULL and
+    are imputed with the labelled rows' means; everything is packed into one
+    finite ``features`` vector.
+    """
     wide, numeric, text = compact_model_input(spark, base)
-    labelled = assign_folds(wide.where(qcol(LABEL).isNotNull()), KEY, N_FOLDS, TUNE_SEED)
+    labelled = assign_folds(wide.where(qcol(LABEL).isNotNull()), KEY, N_FOLDS, seed)
     labelled = labelled.select("*", (F.col("fold") - 1).alias("fold0"),
                                qcol(LABEL).cast("double").alias("label"))
     test = wide.where(qcol(LABEL).isNull())
+    known = labelled.selectExpr(*[f"count({non_finite_to_null_sql(c)}) AS n{i}"
+                                  for i, c in enumerate(numeric)]).first()
+    numeric = [c for i, c in enumerate(numeric) if known[f"n{i}"] > 0]
     finite = [non_finite_to_null(c).alias(c) for c in numeric]
     labelled = labelled.select(KEY, "label", "fold0", *finite, *text)
     test = test.select(KEY, *finite, *text)
@@ -408,6 +427,20 @@ def _grid_search(spark: SparkSession, base: str, estimator, name: str) -> DataFr
         Imputer(inputCols=numeric, outputCols=imputed, strategy="mean"),
         VectorAssembler(inputCols=imputed + vec, outputCol="features", handleInvalid="keep"),
     ]).fit(labelled)
+    return CompactInput(labelled, test, prep)
+
+
+def assemble_feature_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """One finite feature vector per labelled applicant of the lean table, as an array."""
+    data = compact_vectors(spark, base)
+    return data.prep.transform(data.labelled).select(
+        KEY, F.col("label").cast("int").alias(LABEL),
+        vector_to_array("features").alias("FEATURES"))
+
+
+def _grid_search(spark: SparkSession, base: str, estimator, name: str) -> DataFrame:
+    data = compact_vectors(spark, base)
+    prep, labelled, test = data.prep, data.labelled, data.test
     train = prep.transform(labelled).select(KEY, "label", "fold0", "features").cache()
     grid = (ParamGridBuilder().addGrid(estimator.maxDepth, list(GRID_DEPTHS))
             .addGrid(estimator.maxBins, list(GRID_BINS)).build())
