@@ -88,30 +88,46 @@ def equals(column: str, value) -> str:
     return f"{ident(column)} = {literal(value)}"
 
 
-def fit_vocabulary(df: DataFrame, columns: Sequence[str],
-                   max_values: int = MAX_VOCABULARY) -> dict[str, list[str]]:
-    """Distinct non-NULL values of each string column, sorted by code point.
-
-    One distributed job per table (unpivot, then a partially aggregated
-    ``distinct``). Only the vocabulary reaches the driver, and fitting refuses
-    columns whose cardinality exceeds ``max_values`` instead of collecting them.
+def fit_vocabularies(frames: Mapping[str, tuple[DataFrame, Sequence[str]]],
+                     max_values: int = MAX_VOCABULARY) -> dict[str, dict[str, list[str]]]:
+    """Distinct non-NULL values of string columns of several frames, in one job.
+
+    ``frames`` maps a name to ``(df, columns)``. The columns are unpivoted into
+    ``(name, column, value)`` rows, unioned and reduced by a partially
+    aggregated ``distinct``; only the vocabularies reach the driver, sorted by
+    code point, and fitting refuses any column with more than ``max_values``
+    values instead of collecting it.
     """
-    columns = list(columns)
-    if not columns:
-        return {}
-    long = (df.select(*[qcol(c).cast("string").alias(c) for c in columns])
-            .unpivot([], columns, "column", "value")
-            .where(F.col("value").isNotNull())
-            .distinct())
-    bound = max_values * len(columns)
+    parts, out = [], {}
+    for name, (df, columns) in frames.items():
+        columns = list(columns)
+        out[name] = {c: [] for c in columns}
+        if not columns:
+            continue
+        parts.append(df.select(*[qcol(c).cast("string").alias(c) for c in columns])
+                     .unpivot([], columns, "column", "value")
+                     .select(F.lit(name).alias("frame"), "column", "value"))
+    if not parts:
+        return out
+    long = parts[0]
+    for p in parts[1:]:
+        long = long.unionByName(p)
+    long = long.where(F.col("value").isNotNull()).distinct()
+    bound = max_values * sum(len(cols) for cols in out.values())
     rows = long.limit(bound + 1).collect()
-    vocab: dict[str, list[str]] = {c: [] for c in columns}
     for row in rows:
-        vocab[row["column"]].append(row["value"])
-    too_big = {c: len(v) for c, v in vocab.items() if len(v) > max_values}
+        out[row["frame"]][row["column"]].append(row["value"])
+    too_big = {(f, c): len(v) for f, cols in out.items() for c, v in cols.items()
+               if len(v) > max_values}
     if too_big or len(rows) > bound:
         raise ValueError(f"category columns too large to encode: {too_big}; exclude them")
-    return {c: sorted(v) for c, v in vocab.items()}
+    return {f: {c: sorted(v) for c, v in cols.items()} for f, cols in out.items()}
+
+
+def fit_vocabulary(df: DataFrame, columns: Sequence[str],
+                   max_values: int = MAX_VOCABULARY) -> dict[str, list[str]]:
+    """Distinct non-NULL values of each string column, sorted by code point (one job)."""
+    return fit_vocabularies({"frame": (df, columns)}, max_values)["frame"]
 
 
 def string_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:

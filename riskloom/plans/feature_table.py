@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from riskloom.functions.exprs import qcol
 from riskloom.functions.names import clean_names
-from riskloom.operators.rollup import fit_vocabulary, pack_map_sql, string_columns
+from riskloom.operators.rollup import fit_vocabularies, pack_map_sql, string_columns
 from riskloom.operators.sqltext import as_name, ident, literal, sql_query
 from riskloom.plans import applications as apps
 from riskloom.plans import history as hist
@@ -49,17 +49,13 @@ class FeatureTable:
 
 
 def full_vocabularies(t: Tables) -> dict[str, dict]:
-    """Category vocabularies of every rich builder, fitted on the given tables."""
+    """Category vocabularies of every rich builder, fitted on the given tables in one job."""
     cleaned = apps.clean_applications_full(
         apps.stack_applications(t.application_train, t.application_test))
-
-    def fit(df: DataFrame) -> dict:
-        return fit_vocabulary(df, string_columns(df))
-
-    return {"applications": fit(cleaned), "bureau": fit(t.bureau),
-            "bureau_balance": fit(t.bureau_balance), "previous": fit(t.previous_application),
-            "pos": fit(t.pos_cash_balance), "installments": fit(t.installments_payments),
-            "cards": fit(t.credit_card_balance)}
+    frames = {"applications": cleaned, "bureau": t.bureau, "bureau_balance": t.bureau_balance,
+              "previous": t.previous_application, "pos": t.pos_cash_balance,
+              "installments": t.installments_payments, "cards": t.credit_card_balance}
+    return fit_vocabularies({k: (df, string_columns(df)) for k, df in frames.items()})
 
 
 def full_rollups(t: Tables, segments: bool = True, on_zero: str = "null",
@@ -104,10 +100,10 @@ def build_full(t: Tables, on_zero: str = "null", segments: bool = True,
     ``vocabs`` (from :func:`full_vocabularies`) fixes the encoded categories,
     so a table built from a subset of applicants has the same columns.
     """
-    v = vocabs or {}
+    v = vocabs or full_vocabularies(t)
     base = apps.application_features_full(t.application_train, t.application_test,
                                           vocab=v.get("applications"), on_zero=on_zero)
-    wide = attach(base.df, [r.df for r in full_rollups(t, segments, on_zero, vocabs)])
+    wide = attach(base.df, [r.df for r in full_rollups(t, segments, on_zero, v)])
     return FeatureTable(wide, dict(zip(wide.columns, clean_names(wide.columns))))
 
 
@@ -198,8 +194,10 @@ def table_shapes(spark: SparkSession, base: str) -> DataFrame:
     All row counts come from one distributed job over a union of counts.
     """
     t = Tables(spark, base)
-    base_apps = apps.application_features_full(t.application_train, t.application_test)
-    rollups = full_rollups(t)
+    v = full_vocabularies(t)
+    base_apps = apps.application_features_full(t.application_train, t.application_test,
+                                               vocab=v["applications"])
+    rollups = full_rollups(t, vocabs=v)
     names = ["bureau_features_full", "previous_application_features_full",
              "pos_cash_features_full", "installment_features_full", "credit_card_features_full"]
     outputs = [("application_features_full", base_apps.df,
