@@ -447,7 +447,7 @@ def _grid_search(spark: SparkSession, base: str, estimator, name: str) -> DataFr
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                               metricName="areaUnderROC", numBins=0)
     cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator,
-                        foldCol="fold0", parallelism=3, seed=TUNE_SEED)
+                        numFolds=N_FOLDS, foldCol="fold0", parallelism=3, seed=TUNE_SEED)
     model = cv.fit(train)
     folder = output_path(spark, name, _run_id(base))
     metrics = [(int(pm[estimator.maxDepth]), int(pm[estimator.maxBins]), float(m))
