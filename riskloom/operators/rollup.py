@@ -140,36 +140,58 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
             if isinstance(f.dataType, T.NumericType) and f.name not in exclude]
 
 
-def share_names(vocab: Mapping[str, Sequence[str]], namer: Callable[[str, str], str]) -> list[str]:
-    """Names of the share columns, in the order ``share_columns`` produces them."""
+def share_keys(vocab: Mapping[str, Sequence[str]], namer: Callable[[str, str], str]) -> list[str]:
+    """Display names of the share (or indicator) columns, values exactly as stored."""
     return [namer(c, v) for c, values in vocab.items() for v in [*values, NULL_VALUE_NAME]]
 
 
+def distinct_ignoring_case(names: Sequence[str]) -> list[str]:
+    """Names made distinct ignoring case (later repeats get ``#2``, ``#3``...).
+
+    Spark resolves column names without regard to case, so values that differ
+    only in case need distinct column names; the display name is kept apart.
+    """
+    taken: set[str] = set()
+    out = []
+    for name in names:
+        candidate, k = name, 1
+        while candidate.lower() in taken:
+            k += 1
+            candidate = f"{name}#{k}"
+        taken.add(candidate.lower())
+        out.append(candidate)
+    return out
+
+
+def share_names(vocab: Mapping[str, Sequence[str]], namer: Callable[[str, str], str]) -> list[str]:
+    """Column names of the share columns, in the order ``share_columns`` produces them."""
+    return distinct_ignoring_case(share_keys(vocab, namer))
+
+
+def _value_tests(vocab: Mapping[str, Sequence[str]]) -> list[str]:
+    tests = []
+    for column, values in vocab.items():
+        tests += [equals(column, v) for v in values]
+        tests.append(f"{ident(column)} IS NULL")
+    return tests
+
+
 def share_columns(vocab: Mapping[str, Sequence[str]], namer: Callable[[str, str], str],
                   where: str | None = None) -> list[str]:
     """Per value (plus NULL, named ``nan``): the fraction of the group's rows holding it."""
     out = []
-    for column, values in vocab.items():
-        tests = [(v, equals(column, v)) for v in values]
-        tests.append((NULL_VALUE_NAME, f"{ident(column)} IS NULL"))
-        for v, test in tests:
-            hit = f"CASE WHEN {test} THEN 1.0D ELSE 0.0D END"
-            if where is not None:
-                hit = f"CASE WHEN {where} THEN {hit} END"
-            out.append(as_name(f"avg({hit})", namer(column, v)))
+    for test, name in zip(_value_tests(vocab), share_names(vocab, namer)):
+        hit = f"CASE WHEN {test} THEN 1.0D ELSE 0.0D END"
+        if where is not None:
+            hit = f"CASE WHEN {where} THEN {hit} END"
+        out.append(as_name(f"avg({hit})", name))
     return out
 
 
 def dummy_columns(vocab: Mapping[str, Sequence[str]], namer: Callable[[str, str], str]) -> list[str]:
     """Row-level 0/1 indicators (one-hot) as SQL, one per value plus ``nan`` for NULL."""
-    out = []
-    for column, values in vocab.items():
-        for v in values:
-            out.append(as_name(f"CASE WHEN {equals(column, v)} THEN 1 ELSE 0 END",
-                               namer(column, v)))
-        out.append(as_name(f"CASE WHEN {ident(column)} IS NULL THEN 1 ELSE 0 END",
-                           namer(column, NULL_VALUE_NAME)))
-    return out
+    return [as_name(f"CASE WHEN {test} THEN 1 ELSE 0 END", name)
+            for test, name in zip(_value_tests(vocab), share_names(vocab, namer))]
 
 
 def rollup(df: DataFrame, key: str, aggs: Sequence[str]) -> DataFrame:

@@ -16,7 +16,9 @@ from riskloom.functions.exprs import (
     indicator, map_values, null_sentinel, qcol, ratio, row_kurtosis, row_sum, scaled_ratio,
     smoothed_ratio,
 )
-from riskloom.operators.rollup import dummy_columns, fit_vocabulary, share_names, string_columns
+from riskloom.operators.rollup import (
+    dummy_columns, fit_vocabulary, share_keys, share_names, string_columns,
+)
 from riskloom.operators.sqltext import ident
 from riskloom.sources.tables import DAYS_SENTINEL
 
@@ -83,6 +85,7 @@ class Applications:
 
     df: DataFrame
     one_hot: list[str]
+    one_hot_keys: list[str]
 
 
 def clean_applications_full(stacked: DataFrame, on_zero: str = "null") -> DataFrame:
@@ -120,8 +123,7 @@ def application_features_full(train: DataFrame, test: DataFrame, vocab: dict | N
     dummies = dummy_columns(vocab, one_hot_name)
     keep = [c for c in df.columns if c not in text and c not in DROPPED_DOCUMENT_FLAGS]
     out = df.selectExpr(*[ident(c) for c in keep], *dummies)
-    names = share_names(vocab, one_hot_name)
-    return Applications(out, names)
+    return Applications(out, share_names(vocab, one_hot_name), share_keys(vocab, one_hot_name))
 
 
 def application_features_compact(train: DataFrame, test: DataFrame) -> DataFrame:

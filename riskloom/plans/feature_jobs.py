@@ -21,7 +21,7 @@ def application_features_full(spark: SparkSession, base: str) -> DataFrame:
     """Stacked, cleaned applications with ratios, flag summaries and a ``ONE_HOT`` map."""
     t = Tables(spark, base)
     built = apps.application_features_full(t.application_train, t.application_test)
-    return pack_columns(built.df, built.one_hot, "ONE_HOT", "int")
+    return pack_columns(built.df, built.one_hot, "ONE_HOT", "int", built.one_hot_keys)
 
 
 def application_features_compact(spark: SparkSession, base: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.exprs import null_sentinel, positive_gap, qcol, ratio
 from riskloom.operators.rollup import (
     Spec, compile_spec, equals, fit_vocabulary, numeric_columns, pack_map_sql, prefixed, rollup,
-    share_columns, share_names, string_columns,
+    share_columns, share_keys, share_names, string_columns,
 )
 from riskloom.operators.sqltext import as_name, ident
 from riskloom.sources.tables import DAYS_SENTINEL, ID_COLUMNS
@@ -41,22 +41,28 @@ class Rollup:
     df: DataFrame
     shares: list[str] = field(default_factory=list)
     share_map: str | None = None
+    share_keys: list[str] | None = None
 
     def packed(self) -> DataFrame:
-        """The rollup with its share columns packed into one ``map<string,double>``."""
+        """The rollup with its share columns packed into one ``map<string,double>``.
+
+        Map keys are the display names (values exactly as stored), which may
+        differ from column names only made distinct ignoring case.
+        """
         if self.share_map is None:
             return self.df
-        return pack_columns(self.df, self.shares, self.share_map, "double")
+        return pack_columns(self.df, self.shares, self.share_map, "double", self.share_keys)
 
 
-def pack_columns(df: DataFrame, columns: list[str], map_name: str, value_type: str) -> DataFrame:
+def pack_columns(df: DataFrame, columns: list[str], map_name: str, value_type: str,
+                 keys: list[str] | None = None) -> DataFrame:
     """Replace ``columns`` by one map column placed where the first of them stood."""
     chosen = set(columns)
     out, placed = [], False
     for name in df.columns:
         if name in chosen:
             if not placed:
-                out.append(as_name(pack_map_sql(columns, value_type), map_name))
+                out.append(as_name(pack_map_sql(columns, value_type, keys), map_name))
                 placed = True
             continue
         out.append(ident(name))
@@ -130,7 +136,7 @@ def installment_features_full(installments: DataFrame, vocab: dict | None = None
     aggs = (compile_spec(INSTALMENT_SPEC_FULL, prefixed("INSTALL_PAYMENT_"), empty_sum_zero=True)
             + shares + [as_name("count(1)", "INSTALL_COUNT")])
     return Rollup(rollup(rows, KEY, aggs), share_names(vocab, namer),
-                  "INSTALL_PAYMENT_SHARES" if vocab else None)
+                  "INSTALL_PAYMENT_SHARES" if vocab else None, share_keys(vocab, namer))
 
 
 def installment_features_compact(installments: DataFrame) -> DataFrame:
@@ -165,7 +171,8 @@ def pos_cash_features_full(pos: DataFrame, vocab: dict | None = None) -> Rollup:
     namer = _share_namer("POP_CASH_")
     aggs = (compile_spec(POS_SPEC_FULL, prefixed("POP_CASH_"), empty_sum_zero=True)
             + share_columns(vocab, namer) + [as_name("count(1)", "POS_COUNT")])
-    return Rollup(rollup(pos, KEY, aggs), share_names(vocab, namer), "POP_CASH_SHARES")
+    return Rollup(rollup(pos, KEY, aggs), share_names(vocab, namer), "POP_CASH_SHARES",
+                  share_keys(vocab, namer))
 
 
 def pos_cash_features_compact(pos: DataFrame) -> DataFrame:
@@ -185,7 +192,8 @@ def credit_card_features_full(cards: DataFrame, vocab: dict | None = None) -> Ro
     spec = [(c, ["max", "mean", "var"]) for c in numeric]
     aggs = (compile_spec(spec, prefixed("CREDIT_CARD_"), empty_sum_zero=True)
             + share_columns(vocab, namer) + [as_name("count(1)", "CREDIT_CARD_COUNT")])
-    return Rollup(rollup(cards, KEY, aggs), share_names(vocab, namer), "CREDIT_CARD_SHARES")
+    return Rollup(rollup(cards, KEY, aggs), share_names(vocab, namer), "CREDIT_CARD_SHARES",
+                  share_keys(vocab, namer))
 
 
 def credit_card_features_compact(cards: DataFrame) -> DataFrame:
@@ -254,7 +262,8 @@ def previous_application_features_full(previous: DataFrame, vocab: dict | None =
         for prefix, value in PREVIOUS_SEGMENTS:
             aggs += compile_spec(PREVIOUS_SPEC_FULL, prefixed(prefix), empty_sum_zero=True,
                                  where=equals("NAME_CONTRACT_STATUS", value))
-    return Rollup(rollup(rows, KEY, aggs), share_names(vocab, namer), "PREV_APP_SHARES")
+    return Rollup(rollup(rows, KEY, aggs), share_names(vocab, namer), "PREV_APP_SHARES",
+                  share_keys(vocab, namer))
 
 
 def previous_application_features_compact(previous: DataFrame) -> DataFrame:
@@ -319,7 +328,8 @@ def bureau_credit_months(balance: DataFrame, vocab: dict | None = None) -> Rollu
              as_name("min(MONTHS_BALANCE)", "MONTHS_BALANCE_MIN"),
              as_name("max(MONTHS_BALANCE)", "MONTHS_BALANCE_MAX")]
             + share_columns(vocab, namer))
-    return Rollup(rollup(balance, "SK_ID_BUREAU", aggs), share_names(vocab, namer), "STATUS_SHARES")
+    return Rollup(rollup(balance, "SK_ID_BUREAU", aggs), share_names(vocab, namer), "STATUS_SHARES",
+                  share_keys(vocab, namer))
 
 
 def bureau_features_full(bureau: DataFrame, balance: DataFrame, bureau_vocab: dict | None = None,
@@ -335,17 +345,19 @@ def bureau_features_full(bureau: DataFrame, balance: DataFrame, bureau_vocab: di
     if bureau_vocab is None:
         bureau_vocab = fit_vocabulary(bureau, string_columns(bureau))
     outer_namer = _share_namer("BUREAU_BALANCE_")
-    month_shares = [(name, ["mean"]) for name in months.shares]
+    month_prefix = prefixed("BUREAU_BALANCE_")
+    month_names = [month_prefix(n, "mean") for n in months.shares]
+    month_shares = [as_name(f"avg({ident(n)})", out) for n, out in zip(months.shares, month_names)]
     aggs = (compile_spec(BUREAU_SPEC_FULL, prefixed("BUREAU_BALANCE_"), empty_sum_zero=True)
-            + compile_spec(month_shares, prefixed("BUREAU_BALANCE_"))
-            + share_columns(bureau_vocab, outer_namer))
+            + month_shares + share_columns(bureau_vocab, outer_namer))
     if segments:
         for prefix, value in BUREAU_SEGMENTS:
             aggs += compile_spec(BUREAU_SPEC_FULL, prefixed(prefix), empty_sum_zero=True,
                                  where=equals("CREDIT_ACTIVE", value))
-    shares = ([prefixed("BUREAU_BALANCE_")(n, "mean") for n in months.shares]
-              + share_names(bureau_vocab, outer_namer))
-    return Rollup(rollup(credits, KEY, aggs), shares, "BUREAU_BALANCE_SHARES")
+    shares = month_names + share_names(bureau_vocab, outer_namer)
+    keys = ([month_prefix(k, "mean") for k in months.share_keys]
+            + share_keys(bureau_vocab, outer_namer))
+    return Rollup(rollup(credits, KEY, aggs), shares, "BUREAU_BALANCE_SHARES", keys)
 
 
 def bureau_features_compact(bureau: DataFrame, balance: DataFrame) -> DataFrame:
