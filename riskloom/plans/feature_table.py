@@ -22,7 +22,7 @@ from riskloom.operators.rollup import fit_vocabularies, pack_map_sql, string_col
 from riskloom.operators.sqltext import as_name, ident, literal, sql_query
 from riskloom.plans import applications as apps
 from riskloom.plans import history as hist
-from riskloom.session import materialize, output_path
+from riskloom.session import materialize, output_path, run_folder
 from riskloom.sources.tables import ID_COLUMNS, Tables
 
 KEY = "SK_ID_CURR"
@@ -149,7 +149,7 @@ def feature_table_full(spark: SparkSession, base: str) -> DataFrame:
     returned frame reads them back and packs the features into ``FEATURES``.
     """
     table = build_full(Tables(spark, base))
-    folder = output_path(spark, "feature_table_full")
+    folder = run_folder(spark, "feature_table_full", base)
     write_parts(table.cleaned(), folder)
     written = read_parts(spark, folder)
     features = [table.clean[c] for c in table.feature_names]
@@ -159,7 +159,7 @@ def feature_table_full(spark: SparkSession, base: str) -> DataFrame:
 def feature_table_compact(spark: SparkSession, base: str) -> DataFrame:
     """Build the lean wide table, write its parts, return numeric and text feature maps."""
     wide = build_compact(Tables(spark, base))
-    folder = output_path(spark, "feature_table_compact")
+    folder = run_folder(spark, "feature_table_compact", base)
     write_parts(wide, folder)
     written = read_parts(spark, folder)
     text = string_columns(written)

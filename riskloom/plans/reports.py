@@ -19,7 +19,7 @@ from riskloom.operators.metrics import roc_auc
 from riskloom.operators.rollup import numeric_columns, string_columns
 from riskloom.plans import applications as apps
 from riskloom.plans import history as hist
-from riskloom.session import output_path
+from riskloom.session import run_folder
 from riskloom.sources.tables import (
     APPLICATION_TEST, APPLICATION_TRAIN, BUREAU, BUREAU_BALANCE, CREDIT_CARD_BALANCE,
     DAYS_SENTINEL, HISTORY_TABLES, INSTALLMENTS_PAYMENTS, POS_CASH_BALANCE,
@@ -385,7 +385,7 @@ def validate_applications(spark: SparkSession, base: str) -> DataFrame:
     """
     t = Tables(spark, base)
     tagged = application_rule_breaks(t)
-    folder = output_path(spark, "validate_applications")
+    folder = run_folder(spark, "validate_applications", base)
     bad = tagged.where(F.size("broken_rules") > 0)
     bad.write.mode("overwrite").parquet(f"{folder}/quarantine")
     for name, df in ((APPLICATION_TRAIN, t.application_train),
@@ -424,7 +424,7 @@ def dedupe_history_tables(spark: SparkSession, base: str) -> DataFrame:
     reduced before the shuffle.
     """
     t = Tables(spark, base)
-    folder = output_path(spark, "dedupe_history_tables")
+    folder = run_folder(spark, "dedupe_history_tables", base)
     frames = []
     for name in DEDUPED_TABLES:
         df = t.get(name)

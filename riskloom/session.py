@@ -70,6 +70,17 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
+def run_folder(spark: SparkSession, name: str, base: str) -> str:
+    """Output folder of job ``name`` for the input folder ``base``.
+
+    Keyed by the input path, so runs on different inputs never overwrite each
+    other's tables while a returned frame still reads them.
+    """
+    import hashlib
+
+    return output_path(spark, name, hashlib.sha1(base.encode()).hexdigest()[:12])
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint folder, unique to this call."""
     base = ensure_checkpoint_dir(spark).rstrip("/")

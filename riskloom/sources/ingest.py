@@ -69,9 +69,9 @@ def ingest_table(spark: SparkSession, source: str, table: str, target: str,
 def ingest_raw_tables(spark: SparkSession, base: str, target: str | None = None,
                       fmt: str = "parquet") -> DataFrame:
     """Ingest the eight raw tables from ``base`` into ``target``; one count row per table."""
-    from riskloom.session import output_path
+    from riskloom.session import run_folder
 
-    target = target or output_path(spark, "ingest_raw_tables")
+    target = target or run_folder(spark, "ingest_raw_tables", base)
     frames = []
     for table in RAW_TABLES:
         source = table_path(base, table) if fmt == "parquet" else f"{base}/{table}.csv"
