@@ -11,7 +11,7 @@ Arguments are column names, or :class:`Sql` for raw SQL text.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -158,8 +158,3 @@ def non_finite_to_null_sql(c: str) -> str:
 
 def non_finite_to_null(c: str) -> Column:
     return F.expr(non_finite_to_null_sql(c))
-
-
-def columns_like(names: Iterable[str], contains: str = "", without: str | None = None) -> list[str]:
-    """Names that contain ``contains`` and not ``without``."""
-    return [n for n in names if contains in n and (without is None or without not in n)]

@@ -55,11 +55,6 @@ def assemble(df: DataFrame, imputation: Imputation, keep: Sequence[str],
     return assembler.transform(filled).select(*[qcol(c) for c in keep], output)
 
 
-def sigmoid_margin(margin) -> F.Column:
-    """Class-1 probability of a logistic-loss boosted ensemble from its raw margin."""
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin))
-
-
 def staged_margins(model: GBTClassificationModel, df: DataFrame, ids: Sequence[str],
                    rounds: int | None = None, batch: int = 50) -> DataFrame:
     """``(ids..., round, margin)``: the ensemble's margin after each of its first trees.

@@ -22,7 +22,7 @@ from riskloom.operators.rollup import fit_vocabularies, pack_map_sql, string_col
 from riskloom.operators.sqltext import as_name, ident, literal, sql_query
 from riskloom.plans import applications as apps
 from riskloom.plans import history as hist
-from riskloom.session import materialize, output_path, run_folder
+from riskloom.session import materialize, run_folder
 from riskloom.sources.tables import ID_COLUMNS, Tables
 
 KEY = "SK_ID_CURR"

@@ -21,7 +21,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.functions.exprs import null_sentinel, positive_gap, qcol, ratio
 from riskloom.operators.rollup import (

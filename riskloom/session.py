@@ -127,10 +127,6 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local tooling can open the path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
