@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_DIR_CONF = "riskloom.output.dir"
+OUTPUT_DIR_CONF = "spark.riskloom.output.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "riskloom",
@@ -59,7 +59,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder for tables the jobs write: ``riskloom.output.dir`` or one under the checkpoint folder."""
+    """Folder for tables the jobs write: ``spark.riskloom.output.dir`` or one under the checkpoint folder."""
     explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
     if explicit:
         return explicit.rstrip("/")

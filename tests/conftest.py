@@ -63,7 +63,7 @@ def spark():
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.checkpoint.dir", scratch + "/checkpoints")
-        .config("riskloom.output.dir", scratch + "/output")
+        .config("spark.riskloom.output.dir", scratch + "/output")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
