@@ -36,6 +36,7 @@ def x(c: str) -> str:
 
 
 def dbl(c: str) -> str:
+    """SQL casting a column to double."""
     return f"CAST({x(c)} AS DOUBLE)"
 
 
@@ -57,6 +58,7 @@ def ratio_sql(a: str, b: str, on_zero: str = "null") -> str:
 
 
 def ratio(a: str, b: str, on_zero: str = "null") -> Column:
+    """Column form of :func:`ratio_sql`."""
     return F.expr(ratio_sql(a, b, on_zero))
 
 
@@ -79,6 +81,7 @@ def positive_gap_sql(a: str, b: str, null_as_zero: bool = False) -> str:
 
 
 def positive_gap(a: str, b: str, null_as_zero: bool = False) -> Column:
+    """Column form of :func:`positive_gap_sql`."""
     return F.expr(positive_gap_sql(a, b, null_as_zero))
 
 
@@ -100,6 +103,7 @@ def row_sum_sql(cols: Sequence[str], skip_null: bool = True) -> str:
 
 
 def row_sum(cols: Sequence[str], skip_null: bool = True) -> Column:
+    """Column form of :func:`row_sum_sql`."""
     return F.expr(row_sum_sql(cols, skip_null))
 
 
@@ -132,6 +136,7 @@ def row_kurtosis_sql(cols: Sequence[str]) -> str:
 
 
 def row_kurtosis(cols: Sequence[str]) -> Column:
+    """Column form of :func:`row_kurtosis_sql`."""
     return F.expr(row_kurtosis_sql(cols))
 
 
@@ -141,6 +146,7 @@ def percent_sql(n: str, total: str, digits: int = 2) -> str:
 
 
 def percent(n: str, total: str, digits: int = 2) -> Column:
+    """Column form of :func:`percent_sql`."""
     return F.expr(percent_sql(n, total, digits))
 
 
@@ -157,4 +163,5 @@ def non_finite_to_null_sql(c: str) -> str:
 
 
 def non_finite_to_null(c: str) -> Column:
+    """Column form of :func:`non_finite_to_null_sql`."""
     return F.expr(non_finite_to_null_sql(c))

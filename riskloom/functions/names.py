@@ -17,6 +17,7 @@ _DISALLOWED = re.compile(r"[^A-Za-z0-9_]")
 
 
 def clean_name(name: str) -> str:
+    """The name with every character outside A-Z, a-z, 0-9 and underscore deleted."""
     return _DISALLOWED.sub("", name)
 
 
@@ -36,4 +37,5 @@ def clean_names(names: Sequence[str]) -> list[str]:
 
 
 def name_map(names: Sequence[str]) -> dict[str, str]:
+    """Original name to cleaned, distinct name."""
     return dict(zip(names, clean_names(names)))

@@ -131,11 +131,13 @@ def fit_vocabulary(df: DataFrame, columns: Sequence[str],
 
 
 def string_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
+    """Names of the text columns of ``df``."""
     return [f.name for f in df.schema.fields
             if isinstance(f.dataType, T.StringType) and f.name not in exclude]
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
+    """Names of the numeric columns of ``df``."""
     return [f.name for f in df.schema.fields
             if isinstance(f.dataType, T.NumericType) and f.name not in exclude]
 

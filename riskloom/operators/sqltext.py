@@ -40,6 +40,7 @@ def literal(value) -> str:
 
 
 def as_name(expr: str, name: str) -> str:
+    """SQL ``expr AS `name```."""
     return f"{expr} AS {ident(name)}"
 
 

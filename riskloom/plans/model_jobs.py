@@ -245,6 +245,7 @@ def score_with_folds(fitted: list[FoldModel], rows: DataFrame) -> DataFrame:
 
 
 def kfold_folder(spark: SparkSession, base: str, preset: str) -> str:
+    """Output folder of a preset's run on the current input files."""
     return output_path(spark, f"kfold_gbt_preset_{preset.lower()}", input_tag(spark, base))
 
 

@@ -12,10 +12,12 @@ from importlib import resources
 
 
 def reference_sql(name: str) -> str:
+    """The reference SQL of one query."""
     return resources.files("riskloom.plans").joinpath("sql", f"{name}.sql").read_text()
 
 
 def all_reference_sql() -> dict[str, str]:
+    """Reference SQL of every query that has one, by query name."""
     folder = resources.files("riskloom.plans").joinpath("sql")
     return {p.name[:-4]: p.read_text() for p in sorted(folder.iterdir(), key=lambda p: p.name)
             if p.name.endswith(".sql")}

@@ -162,6 +162,7 @@ LATENESS_BANDS = (("on_time", None, 0.0), ("1_30", 0.0, 30.0), ("31_90", 30.0, 9
 
 
 def lateness_band(worst) -> F.Column:
+    """Band name of the worst days past due: none, on_time, 1_30, 31_90 or over_90."""
     out = F.when(worst.isNull(), F.lit("none"))
     for name, low, high in LATENESS_BANDS:
         cond = F.lit(True)

@@ -25,6 +25,7 @@ KEY = "SK_ID_CURR"
 
 
 def latest_version(spark: SparkSession, folder: str) -> int | None:
+    """Newest stored version number, or None."""
     try:
         versions = spark.read.parquet(folder).select("version").distinct().collect()
     except Exception as err:  # no version written yet
@@ -35,10 +36,12 @@ def latest_version(spark: SparkSession, folder: str) -> int | None:
 
 
 def read_version(spark: SparkSession, folder: str, version: int) -> DataFrame:
+    """One stored version, both parts."""
     return spark.read.parquet(f"{folder}/version={version}").drop("part")
 
 
 def write_version(df: DataFrame, folder: str, version: int) -> None:
+    """Write a version partitioned into train and test parts."""
     part = F.when(F.col(ft.LABEL).isNotNull(), F.lit("train")).otherwise(F.lit("test"))
     df.withColumn("part", part).write.mode("overwrite").partitionBy("part") \
         .parquet(f"{folder}/version={version}")

@@ -67,6 +67,7 @@ def output_root(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
+    """A path under the output folder."""
     return "/".join([output_root(spark), *parts])
 
 
@@ -129,6 +130,7 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

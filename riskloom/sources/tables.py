@@ -114,10 +114,12 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
 
 
 def schema_of(name: str) -> T.StructType:
+    """The declared schema of a raw table."""
     return T.StructType.fromDDL(SCHEMAS_DDL[name])
 
 
 def table_path(base: str, name: str) -> str:
+    """Path of a raw table under ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
