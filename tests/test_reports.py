@@ -202,3 +202,20 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, sf001):
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                     "BroadcastNestedLoopJoin"):
             assert bad not in plan
+
+
+def test_deciles_stay_within_rank_error(spark, sf001):
+    train, test = _pdf(sf001, "application_train"), _pdf(sf001, "application_test")
+    stacked = pd.concat([train, test])
+    got = {}
+    for r in validation_jobs.approx_feature_deciles(spark, sf001).collect():
+        got.setdefault(r.column_name, []).append((r.q, r.value))
+    for col in ["AMT_CREDIT", "EXT_SOURCE_1", "DAYS_BIRTH", "CNT_CHILDREN"]:
+        vals = stacked[col].dropna().sort_values().to_numpy()
+        pairs = sorted(got[col])
+        assert [q for q, _ in pairs] == pytest.approx([0.1 * i for i in range(1, 10)])
+        assert [v for _, v in pairs] == sorted(v for _, v in pairs)
+        n = len(vals)
+        for q, v in pairs:
+            lo, hi = (vals < v).sum(), (vals <= v).sum()
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
