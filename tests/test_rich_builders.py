@@ -116,3 +116,33 @@ def test_application_full(spark, sf001):
             key = f"{c}_nan" if value is None else f"{c}_{value}"
             assert r["ONE_HOT"][key] == 1
         assert sum(r["ONE_HOT"].values()) == len(text)
+
+
+def test_bureau_full_nested_and_segments(spark, sf001):
+    bureau, balance = _pdf(sf001, "bureau"), _pdf(sf001, "bureau_balance")
+    balance = balance.dropna(subset=["SK_ID_BUREAU"])
+    per_credit = balance.groupby("SK_ID_BUREAU").agg(
+        size=("MONTHS_BALANCE", "size"), lo=("MONTHS_BALANCE", "min"),
+        hi=("MONTHS_BALANCE", "max"))
+    statuses = sorted(balance.STATUS.dropna().unique())
+    for s in statuses:
+        per_credit[f"share_{s}"] = balance.assign(hit=(balance.STATUS == s).astype(float)) \
+            .groupby("SK_ID_BUREAU").hit.mean()
+    credits = bureau.join(per_credit, on="SK_ID_BUREAU", how="left")
+    got = {r.SK_ID_CURR: r.asDict() for r in
+           feature_jobs.bureau_features_full(spark, sf001).collect()}
+    for k, rows in credits.groupby("SK_ID_CURR"):
+        r = got[k]
+        assert _close(r["BUREAU_BALANCE_MONTHS_BALANCE_SIZE_MEAN"], rows["size"].mean())
+        assert _close(r["BUREAU_BALANCE_MONTHS_BALANCE_SIZE_SUM"], rows["size"].sum())
+        assert _close(r["BUREAU_BALANCE_MONTHS_BALANCE_MIN_MIN"], rows["lo"].min())
+        assert _close(r["BUREAU_BALANCE_DAYS_CREDIT_VAR"], rows.DAYS_CREDIT.var(ddof=1))
+        for s in statuses:
+            key = f"BUREAU_BALANCE_STATUS_{s}_MEAN_MEAN"
+            assert _close(r["BUREAU_BALANCE_SHARES"][key], rows[f"share_{s}"].mean())
+        active = rows[rows.CREDIT_ACTIVE == "Active"]
+        if len(active):
+            assert _close(r["ACTIVE_AMT_CREDIT_SUM_DEBT_SUM"], active.AMT_CREDIT_SUM_DEBT.sum())
+            assert _close(r["ACTIVE_DAYS_CREDIT_MEAN"], active.DAYS_CREDIT.mean())
+        else:
+            assert r["ACTIVE_AMT_CREDIT_SUM_DEBT_SUM"] is None
