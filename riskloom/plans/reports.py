@@ -438,10 +438,18 @@ def dedupe_history_tables(spark: SparkSession, base: str) -> DataFrame:
 
 
 def univariate_feature_auc(spark: SparkSession, base: str) -> DataFrame:
-    """Exact ROC AUC of every numeric application column as a score for default."""
+    """Exact ROC AUC of every numeric application column as a score for default.
+
+    Every column gets a row; one without non-NULL values has ``n_rows`` 0 and
+    a NULL AUC.
+    """
     train = Tables(spark, base).application_train
     cols = numeric_columns(train, exclude=(KEY, "TARGET"))
     long = (train.select("TARGET", *[qcol(c).cast("double").alias(c) for c in cols])
             .unpivot(["TARGET"], cols, "column_name", "score"))
     aucs = roc_auc(long, "TARGET", "score", by=["column_name"])
-    return aucs.select("column_name", (F.col("n_pos") + F.col("n_neg")).alias("n_rows"), "auc")
+    names = spark.createDataFrame([(c,) for c in cols], "column_name string")
+    return (names.join(aucs, "column_name", "left")
+            .select("column_name",
+                    F.coalesce(F.col("n_pos") + F.col("n_neg"), F.lit(0)).cast("long")
+                    .alias("n_rows"), "auc"))

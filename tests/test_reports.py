@@ -219,3 +219,15 @@ def test_deciles_stay_within_rank_error(spark, sf001):
         for q, v in pairs:
             lo, hi = (vals < v).sum(), (vals <= v).sum()
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+def test_univariate_auc_keeps_empty_columns(spark, tmp_path, sf001):
+    train = spark.read.parquet(f"{sf001}/application_train.parquet")
+    folder = tmp_path / "tables"
+    # Made-up variant of the table: one numeric column emptied.
+    train.withColumn("EXT_SOURCE_1", train.EXT_SOURCE_1 * None).write.parquet(
+        str(folder / "application_train.parquet"))
+    got = {r.column_name: (r.n_rows, r.auc) for r in
+           reports.univariate_feature_auc(spark, str(folder)).collect()}
+    assert got["EXT_SOURCE_1"] == (0, None)
+    assert got["AMT_CREDIT"][0] > 0
