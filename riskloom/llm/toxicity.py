@@ -151,7 +151,8 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, id_c
     step = F.create_map(*[F.lit(x) for label, n in counts.items() for x in (label, max(1, n // TRAINING_TEXTS))]) \
         if counts else F.lit(None)
     chosen = marked.where(F.pmod(F.xxhash64("id"), step[F.col("toxic")]) == 0) if counts else marked
-    sample = materialize(texts.join(chosen, "id").select("toxic", _terms("text").alias("terms")).distinct(),
+    # At most twice TRAINING_TEXTS ids of each label, whatever the size of the corpus.
+    sample = materialize(texts.join(F.broadcast(chosen), "id").select("toxic", _terms("text").alias("terms")).distinct(),
                          "toxicity-sample")
     sizes = dict(sample.groupBy("toxic").count().collect())
     if not sizes.get(1) or not sizes.get(0):
