@@ -124,7 +124,7 @@ def train(docs: DataFrame, usable: Column | None = None, text_col: str = "text",
     for table in terms:
         places.append({term: len(shares) + at for at, term in enumerate(table)})
         shares += table.values()
-    return LanguageModel(languages, places, np.array(shares).reshape(-1, len(languages)))
+    return LanguageModel(languages, places, np.array(shares).reshape(len(shares), len(languages)))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", language_as: str = "lang_pred",
