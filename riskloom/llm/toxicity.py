@@ -34,8 +34,8 @@ PATTERN_LETTERS = (4, 5, 6)
 #: A voter occurs in so many toxic texts at least, in such a share of them, and so many times
 #: as often as in clean ones.
 LEAST_TEXTS = 3
-LEAST_SHARE = 0.03
-LEAST_LIFT = 20
+LEAST_SHARE = 0.01
+LEAST_LIFT = 60
 #: Correlation from which on voters share their vote.
 STRONG = 0.5
 ROUNDS = 50

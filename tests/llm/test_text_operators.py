@@ -195,7 +195,7 @@ def test_toxic_texts_score_high(spark, data_dir, odd_docs):
     model = toxicity.train(docs, labels, ~toxicity.held_out())
     scored = toxicity.score(docs.where(toxicity.held_out()).select("doc_id", "text"), model).join(labels, "doc_id").toPandas()
     caught = (scored.score >= 0.5) == (scored.toxic == 1)
-    assert caught[scored.toxic == 1].mean() > 0.9 and caught[scored.toxic == 0].mean() > 0.97
+    assert caught[scored.toxic == 1].mean() > 0.85 and caught[scored.toxic == 0].mean() > 0.99
     assert all(0 <= row.score <= 1 for row in toxicity.score(odd_docs, model).collect())
     silent = toxicity.train(odd_docs, labels.limit(0))
     assert {row.score < 0.5 for row in toxicity.score(odd_docs, silent).collect()} == {True}
