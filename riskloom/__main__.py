@@ -38,7 +38,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables", help="folder holding one <table>.parquet per raw table")
     parser.add_argument("output", help="folder to write the job's result to")
     parser.add_argument("--master", default="local[*]")
-    parser.add_argument("--shuffle-partitions", type=int, default=8)
+    parser.add_argument("--shuffle-partitions", type=int,
+                        help="partitions of each shuffle; the cluster's own setting if left out")
     args = parser.parse_args(argv)
     job = find_job(args.job)
     spark = build_session(master=args.master, shuffle_partitions=args.shuffle_partitions)

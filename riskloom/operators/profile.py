@@ -74,23 +74,25 @@ def single_row_counts(labels: dict[str, str], counts: dict[str, DataFrame]) -> D
 
 def row_repeats(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, distinct rows (all columns, NULL equal to NULL) and repeats of one table."""
-    both = single_row_counts({"table_name": table_name}, {
-        "n_rows": df.agg(F.count(F.lit(1))),
-        "n_distinct": df.distinct().agg(F.count(F.lit(1)))})
-    return both.withColumn("n_repeated", F.col("n_rows") - F.col("n_distinct"))
+    each = df.groupBy(*[qcol(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
+    both = each.agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
+    return both.select(F.lit(table_name).alias("table_name"), "n_rows", "n_distinct",
+                       (F.col("n_rows") - F.col("n_distinct")).alias("n_repeated"))
 
 
 def orphans(child: DataFrame, key: str, parent_keys: DataFrame, child_table: str) -> DataFrame:
     """Child rows whose non-NULL key is missing from ``parent_keys`` (a one-column frame).
 
     The child is first reduced to one row per key with its row count, so a key
-    holding a large share of the rows never reaches the anti join as raw rows.
+    holding a large share of the rows never reaches the join as raw rows.
     """
     per_key = child.groupBy(qcol(key).alias("__key")).agg(F.count(F.lit(1)).alias("__n"))
-    parents = parent_keys.select(F.col(parent_keys.columns[0]).alias("__key")).distinct()
-    missing = per_key.where(F.col("__key").isNotNull()).join(parents, "__key", "left_anti")
-    out = single_row_counts({"child_table": child_table, "key_column": key}, {
-        "n_rows": per_key.agg(F.coalesce(F.sum("__n"), F.lit(0))),
-        "n_orphan_rows": missing.agg(F.coalesce(F.sum("__n"), F.lit(0))),
-        "n_orphan_keys": missing.agg(F.count(F.lit(1)))})
-    return out
+    parents = (parent_keys.select(F.col(parent_keys.columns[0]).alias("__key")).distinct()
+               .withColumn("__known", F.lit(True)))
+    missing = F.col("__key").isNotNull() & F.col("__known").isNull()
+    return per_key.join(parents, "__key", "left").agg(
+        F.coalesce(F.sum("__n"), F.lit(0)).alias("n_rows"),
+        F.coalesce(F.sum(F.when(missing, F.col("__n"))), F.lit(0)).alias("n_orphan_rows"),
+        F.count_if(missing).alias("n_orphan_keys"),
+    ).select(F.lit(child_table).alias("child_table"), F.lit(key).alias("key_column"),
+             "n_rows", "n_orphan_rows", "n_orphan_keys")

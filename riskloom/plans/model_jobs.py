@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.exprs import INF, non_finite_to_null, non_finite_to_null_sql, qcol
 from riskloom.operators.folds import assign_folds
 from riskloom.operators.metrics import binned_scores, roc_auc
+from riskloom.operators.rollup import numeric_columns
 from riskloom.operators.training import (
     FoldModel, Imputation, assemble, fit_gbt_fold, importances, predict_at,
 )
@@ -99,13 +100,10 @@ def input_tag(spark: SparkSession, base: str) -> str:
 def infinite_feature_columns(t: Tables, clean: dict[str, str]) -> list[str]:
     """Features that hold +-infinity when x/0 is infinite, in the train or the test part.
 
-    Only ratio-derived columns can become infinite, so only they are built in
-    infinity mode; one aggregation flags them all.
+    Every numeric feature is tested, in one aggregation.
     """
     inf_table = ft.build_full(t, on_zero="inf")
-    markers = ("RATIO", "REGISTRATION", "INCOME_DIVIDE_BY_CHILD", "CREDIT_APP_PERCENT",
-               "PAYMENT_PERCENTAGE")
-    candidates = [c for c in inf_table.df.columns if any(m in c for m in markers)]
+    candidates = numeric_columns(inf_table.df.select(*[qcol(c) for c in inf_table.feature_names]))
     if not candidates:
         return []
     row = inf_table.df.agg(*[F.max((F.abs(qcol(c).cast("double")) == F.lit(INF)).cast("int"))

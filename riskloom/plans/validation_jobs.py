@@ -133,8 +133,10 @@ def one_hot_vectors(df: DataFrame, columns: list[str], key: str = KEY) -> DataFr
 
     ``StringIndexer`` numbers values by falling count (ties alphabetical) and
     keeps NULL and unseen values at the extra last index, which
-    ``OneHotEncoder(dropLast=True)`` encodes as all zeros.
+    ``OneHotEncoder(dropLast=True)`` encodes as all zeros. Values are indexed
+    behind an equals sign, as MLlib refuses an empty string as a value's name.
     """
+    df = df.select(key, *[F.concat(F.lit("="), qcol(c)).alias(c) for c in columns])
     idx_cols = [f"{c}__idx" for c in columns]
     vec_cols = [f"{c}_vec" for c in columns]
     indexer = StringIndexer(inputCols=columns, outputCols=idx_cols,

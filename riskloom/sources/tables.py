@@ -34,9 +34,6 @@ HISTORY_TABLES = (BUREAU, PREVIOUS_APPLICATION, POS_CASH_BALANCE, INSTALLMENTS_P
 # Identifier columns: they group and join, and are never aggregated or used as features.
 ID_COLUMNS = ("SK_ID_CURR", "SK_ID_BUREAU", "SK_ID_PREV")
 
-# Largest key set broadcast when restricting tables to some applicants (8 bytes a key).
-BROADCAST_KEY_LIMIT = 2_000_000
-
 # The placeholder meaning "no date" in DAYS_* columns.
 DAYS_SENTINEL = 365243
 
@@ -166,20 +163,14 @@ class Tables:
             return self.frames[name]
         return read_table(self.spark, self.base, name)
 
-    def restricted(self, keys: DataFrame, key: str = "SK_ID_CURR",
-                   broadcast_limit: int = BROADCAST_KEY_LIMIT) -> "Tables":
+    def restricted(self, keys: DataFrame, key: str = "SK_ID_CURR") -> "Tables":
         """The same tables holding only rows of the applicants in ``keys`` (one column).
 
         Tables keyed by applicant are semi-joined on it; monthly bureau rows
-        follow their credits, which are already restricted. When the key set
-        is measured to hold at most ``broadcast_limit`` keys it is broadcast,
-        so the history tables are filtered where they lie and a key owning
-        many rows is never shuffled into one task; larger key sets use a
-        shuffled semi join, which adaptive execution splits when skewed.
+        follow their credits, which are already restricted. Adaptive execution
+        broadcasts a small key set and splits a key that owns many rows.
         """
         keys = keys.select(keys.columns[0]).withColumnRenamed(keys.columns[0], key).distinct()
-        if keys.count() <= broadcast_limit:
-            keys = F.broadcast(keys)
         frames = {}
         for name in RAW_TABLES:
             if name == BUREAU_BALANCE:
