@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from riskloom.llm import bpe, decontamination, language, lines, simhash
 from riskloom.session import materialize
 
-#: A text is rejected if its language is less likely than this.
-LEAST_LANGUAGE_SCORE = 0.5
+#: A text is rejected if its language is less likely than this; one that mixes two languages stays.
+LEAST_LANGUAGE_SCORE = 0.3
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
