@@ -16,7 +16,7 @@ from __future__ import annotations
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (
@@ -34,7 +34,7 @@ from riskloom.operators.folds import assign_folds
 from riskloom.operators.metrics import binned_scores, roc_auc
 from riskloom.operators.rollup import numeric_columns
 from riskloom.operators.training import (
-    FoldModel, Imputation, assemble, fit_gbt_fold, importances, predict_at,
+    FoldModel, fit_gbt_fold, importances, make_folds, pack, with_probability,
 )
 from riskloom.plans import feature_table as ft
 from riskloom.plans.validation_jobs import TRAIN_SEED, TUNE_SEED, fold_auc_summary
@@ -65,7 +65,7 @@ class Preset:
 PRESET_A = Preset("A", dict(stepSize=0.034825, maxDepth=5, subsamplingRate=0.890082,
                             featureSubsetStrategy="0.973973", minInfoGain=0.028509,
                             minInstancesPerNode=45),
-                  budget=200, patience=PATIENCE, drop_infinite=False)
+                  budget=1000, patience=PATIENCE, drop_infinite=False)
 PRESET_B = Preset("B", dict(stepSize=0.391955, maxDepth=6, subsamplingRate=0.853535,
                             featureSubsetStrategy="all", minInfoGain=0.000147),
                   budget=100, patience=None, drop_infinite=True)
@@ -76,12 +76,18 @@ PRESETS = {"A": PRESET_A, "B": PRESET_B, "C": PRESET_C}
 
 @dataclass
 class PreparedTable:
-    """The rich feature table written once, with its feature list and drop list."""
+    """The rich feature table written once, with its feature list."""
 
     df: DataFrame
     features: list[str]
-    infinite: list[str]
     path: str
+    source: Tables
+    clean: dict[str, str]
+
+    @cached_property
+    def infinite(self) -> list[str]:
+        """Features holding an infinity, found by building the table once more when first asked for."""
+        return infinite_feature_columns(self.source, self.clean)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -112,13 +118,12 @@ def infinite_feature_columns(t: Tables, clean: dict[str, str]) -> list[str]:
 
 
 def prepare_feature_table(spark: SparkSession, base: str) -> PreparedTable:
-    """Build the rich table, write it once under cleaned names, list features and infinities."""
+    """Build the rich table, write it once under cleaned names and list its features."""
     t = Tables(spark, base)
     table = ft.build_full(t)
     stored, path = materialize_at(table.cleaned(), "feature-table")
     features = [table.clean[c] for c in table.feature_names]
-    infinite = infinite_feature_columns(t, table.clean)
-    return PreparedTable(stored, features, infinite, path)
+    return PreparedTable(stored, features, path, t, table.clean)
 
 
 @dataclass
@@ -157,36 +162,29 @@ def run_kfold(spark: SparkSession, prepared: PreparedTable, preset: Preset,
     """
     dropped = prepared.infinite if preset.drop_infinite else []
     features = [c for c in prepared.features if c not in set(dropped)]
-    df = prepared.df
-    labelled = assign_folds(df.where(qcol(LABEL).isNotNull()), KEY, k, seed)
-    labelled = materialize(labelled, "folds")
-    test = df.where(qcol(LABEL).isNull())
+    folds = make_folds(prepared.df, features, KEY, LABEL, k, seed)
     budget = budget or preset.budget
-    def fit(fold: int):
-        train = labelled.where(F.col("fold") != fold)
-        valid = labelled.where(F.col("fold") == fold)
-        return fit_gbt_fold(train, valid, features, LABEL, preset.params, budget,
-                            preset.patience, KEY, fold, seed)
+
+    def fit(fold: int) -> FoldModel:
+        return fit_gbt_fold(folds, fold, LABEL, preset.params, budget, preset.patience, seed)
 
     with ThreadPoolExecutor(max_workers=min(k, parallelism)) as pool:
         fitted = list(pool.map(fit, range(1, k + 1)))
     save_fold_models(spark, fitted, prepared.path, folder)
-    oofs, tests, imps, staged = [], [], [], []
-    for fold, fm in zip(range(1, k + 1), fitted):
-        valid = labelled.where(F.col("fold") == fold)
-        oofs.append(predict_at(fm, valid, [KEY, LABEL]).select(
-            KEY, F.lit(fold).alias("fold"), "probability", LABEL))
-        tests.append(predict_at(fm, test, [KEY]).select(KEY, F.lit(fold).alias("fold"),
-                                                         "probability"))
+    oofs, imps, staged = [], [], []
+    for fm in fitted:
+        held_out = folds.rows.where(F.col("fold") == fm.fold)
+        oofs.append(with_probability(fm, held_out).select(KEY, "fold", "probability", qcol(LABEL).cast("int")))
         imps.append(importances(fm, spark))
         staged.append(spark.createDataFrame(
-            [(fold, r, a, r == fm.best) for r, a in fm.staged],
+            [(fm.fold, r, a, r == fm.best) for r, a in fm.staged],
             "fold int, round int, auc double, best boolean"))
     union = _union
     oof = union(oofs)
     oof.write.mode("overwrite").parquet(f"{folder}/oof")
     oof = spark.read.parquet(f"{folder}/oof")
-    submission = (union(tests).groupBy(KEY).agg(F.avg("probability").alias(LABEL)))
+    submission = score_with_folds(fitted, prepared.df.where(qcol(LABEL).isNull())) \
+        .withColumnRenamed("probability", LABEL)
     submission.write.mode("overwrite").option("header", True).csv(
         f"{folder}/submission")
     submission = spark.read.schema(f"{KEY} bigint, {LABEL} double").option("header", True) \
@@ -216,8 +214,8 @@ def save_fold_models(spark: SparkSession, fitted: list[FoldModel], table_path: s
     rows = []
     for fm in fitted:
         fm.model.write().overwrite().save(f"{folder}/models/fold={fm.fold}")
-        rows += [(fm.fold, fm.best, i, name, float(fm.imputation.fill[name]), table_path)
-                 for i, name in enumerate(fm.imputation.features)]
+        rows += [(fm.fold, fm.best, i, name, float(value), table_path)
+                 for i, (name, value) in enumerate(zip(fm.features, fm.fill))]
     spark.createDataFrame(rows, "fold int, best int, position int, feature string, fill double, "
                                 "table_path string") \
         .write.mode("overwrite").parquet(f"{folder}/models/meta")
@@ -230,21 +228,25 @@ def load_fold_models(spark: SparkSession, folder: str) -> tuple[list[FoldModel],
     for fold in sorted({r["fold"] for r in meta}):
         rows = [r for r in meta if r["fold"] == fold]
         table_path = rows[0]["table_path"]
-        imp = Imputation([r["feature"] for r in rows], {r["feature"]: r["fill"] for r in rows})
         model = GBTClassificationModel.load(f"{folder}/models/fold={fold}")
-        out.append(FoldModel(fold, model, imp, rows[0]["best"], rows[0]["best"]))
+        out.append(FoldModel(fold, model, [r["feature"] for r in rows], [r["fill"] for r in rows],
+                             rows[0]["best"]))
     return out, table_path
 
 
 def score_with_folds(fitted: list[FoldModel], rows: DataFrame) -> DataFrame:
     """Mean class-1 probability of the fold models (each at its chosen round) per applicant."""
-    preds = _union([predict_at(fm, rows, [KEY]) for fm in fitted])
-    return preds.groupBy(KEY).agg(F.avg("probability").alias("probability"))
+    scored = pack(rows, fitted[0].features, [KEY])
+    for fm in fitted:
+        scored = with_probability(fm, scored, f"__p{fm.fold}")
+    total = reduce(lambda a, b: a + b, [F.col(f"__p{fm.fold}") for fm in fitted])
+    return scored.groupBy(KEY).agg(F.avg(total / len(fitted)).alias("probability"))
 
 
 def kfold_folder(spark: SparkSession, base: str, preset: str) -> str:
-    """Output folder of a preset's run on the current input files."""
-    return output_path(spark, f"kfold_gbt_preset_{preset.lower()}", input_tag(spark, base))
+    """Output folder of a preset's run: one for each state of the input and each setting."""
+    setting = hashlib.sha1(repr((PRESETS[preset], N_FOLDS, TRAIN_SEED)).encode()).hexdigest()[:8]
+    return output_path(spark, f"kfold_gbt_preset_{preset.lower()}", f"{input_tag(spark, base)}-{setting}")
 
 
 def stored_kfold(spark: SparkSession, folder: str) -> KFoldResult | None:
@@ -346,18 +348,13 @@ def logistic_baseline_cv(spark: SparkSession, base: str, l1: float = 0.0,
     MLlib's ``regParam`` and ``elasticNetParam``.
     """
     prepared = prepare_feature_table(spark, base)
-    labelled = assign_folds(prepared.df.where(qcol(LABEL).isNotNull()), KEY, N_FOLDS,
-                            TRAIN_SEED, stratify=LABEL)
-    labelled = materialize(labelled, "folds")
+    folds = make_folds(prepared.df, prepared.features, KEY, LABEL, N_FOLDS, TRAIN_SEED, stratify=LABEL)
     reg = l1 + l2
     mix = l1 / reg if reg > 0 else 0.0
     frames = []
     for fold in range(1, N_FOLDS + 1):
-        train = labelled.where(F.col("fold") != fold)
-        valid = labelled.where(F.col("fold") == fold)
-        imp = Imputation.fit(train, prepared.features)
-        tr = assemble(train, imp, [KEY, LABEL], "raw").withColumn(LABEL, qcol(LABEL).cast("double"))
-        va = assemble(valid, imp, [KEY, LABEL], "raw")
+        tr = folds.train(fold).withColumnRenamed("features", "raw")
+        va = folds.valid(fold).withColumnRenamed("features", "raw")
         scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True,
                                 withStd=True).fit(tr)
         lr = LogisticRegression(featuresCol="features", labelCol=LABEL, regParam=reg,
@@ -365,7 +362,7 @@ def logistic_baseline_cv(spark: SparkSession, base: str, l1: float = 0.0,
         scored = lr.transform(scaler.transform(va))
         frames.append(scored.select(KEY, F.lit(fold).alias("fold"),
                                     vector_to_array("probability")[1].alias("probability"),
-                                    LABEL))
+                                    qcol(LABEL).cast("int")))
     oof = reduce(lambda a, b: a.unionByName(b), frames)
     folder = output_path(spark, "logistic_baseline_cv", _run_id(base))
     oof.write.mode("overwrite").parquet(f"{folder}/oof")
