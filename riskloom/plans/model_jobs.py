@@ -279,29 +279,78 @@ def kfold_gbt(spark: SparkSession, base: str, preset: str,
 
 def kfold_gbt_preset_a(spark: SparkSession, base: str) -> DataFrame:
     """Five-fold boosted trees with preset A; returns the averaged test probabilities."""
-    return kfold_gbt(spark, base, "A").submission
+    return kfold_gbt(spark, base, "A", reuse=False).submission
 
 
 def kfold_gbt_preset_b(spark: SparkSession, base: str) -> DataFrame:
     """Preset B after dropping infinite-valued features from train and test alike."""
-    return kfold_gbt(spark, base, "B").submission
+    return kfold_gbt(spark, base, "B", reuse=False).submission
 
 
 def kfold_gbt_preset_c(spark: SparkSession, base: str) -> DataFrame:
     """Preset C after dropping infinite-valued features, best round by held-out AUC."""
-    return kfold_gbt(spark, base, "C").submission
+    return kfold_gbt(spark, base, "C", reuse=False).submission
+
+
+def all_presets(spark: SparkSession, base: str, reuse: bool) -> dict[str, KFoldResult]:
+    """Results of the three presets, fitted on one feature table; ``reuse`` takes finished runs as they are."""
+    results = {}
+    if reuse:
+        stored = {name: stored_kfold(spark, kfold_folder(spark, base, name)) for name in PRESETS}
+        results = {name: result for name, result in stored.items() if result is not None}
+    missing = [name for name in PRESETS if name not in results]
+    prepared = prepare_feature_table(spark, base) if missing else None
+    for name in missing:
+        results[name] = kfold_gbt(spark, base, name, prepared, reuse=False)
+    return results
 
 
 def train_all_and_submit(spark: SparkSession, base: str) -> DataFrame:
     """Build the feature table once, run the three presets, return all three submissions."""
-    prepared = None
-    frames = []
-    for name in ("A", "B", "C"):
-        if prepared is None and stored_kfold(spark, kfold_folder(spark, base, name)) is None:
-            prepared = prepare_feature_table(spark, base)
-        result = kfold_gbt(spark, base, name, prepared)
-        frames.append(result.submission.select(F.lit(name).alias("model"), KEY, LABEL))
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    results = all_presets(spark, base, reuse=False)
+    return _union([results[name].submission.select(F.lit(name).alias("model"), KEY, LABEL) for name in PRESETS])
+
+
+def combine_models(oof: dict[str, DataFrame], tests: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Weigh several models' probabilities by what their out-of-fold ones say about the label.
+
+    ``oof`` holds (key, fold, probability, label) and ``tests`` (key, label as probability)
+    by model. Returns (key, fold, label, probability), each fold scored by a combiner fitted
+    on the others, and (key, label as probability) of the test rows by one fitted on all.
+    """
+    names = sorted(oof)
+
+    def side_by_side(frames: dict[str, DataFrame], keys: list[str], value: str) -> DataFrame:
+        stacked = _union([frames[n].select(*keys, qcol(value).alias("p"), F.lit(n).alias("model")) for n in names])
+        wide = stacked.groupBy(*keys).pivot("model", names).agg(F.avg("p"))
+        return VectorAssembler(inputCols=names, outputCol="features").transform(wide)
+
+    learned = materialize(side_by_side(oof, [KEY, "fold", LABEL], "probability"), "stacked")
+    combiner = LogisticRegression(labelCol=LABEL, regParam=1e-4)
+    probability = vector_to_array("probability")[1]
+    folds = sorted(row["fold"] for row in learned.select("fold").distinct().collect())
+    held_out = _union([combiner.fit(learned.where(F.col("fold") != fold))
+                       .transform(learned.where(F.col("fold") == fold))
+                       .select(KEY, "fold", LABEL, probability.alias("probability")) for fold in folds])
+    scored = combiner.fit(learned).transform(side_by_side(tests, [KEY], LABEL))
+    return held_out, scored.select(KEY, probability.alias(LABEL))
+
+
+def stack_model_submissions(spark: SparkSession, base: str) -> DataFrame:
+    """One submission from the three presets, weighted by a model over their out-of-fold probabilities.
+
+    Also writes the combined out-of-fold probabilities and the pooled AUC of each model beside theirs.
+    """
+    results = all_presets(spark, base, reuse=True)
+    held_out, submission = combine_models({n: r.oof for n, r in results.items()},
+                                          {n: r.submission for n, r in results.items()})
+    folder = output_path(spark, "stack_model_submissions", _run_id(base))
+    held_out.write.mode("overwrite").parquet(f"{folder}/oof")
+    scores = {"combined": spark.read.parquet(f"{folder}/oof"), **{n: r.oof for n, r in results.items()}}
+    _union([roc_auc(rows, LABEL, "probability").select(F.lit(n).alias("model"), "auc") for n, rows in scores.items()]) \
+        .write.mode("overwrite").parquet(f"{folder}/auc")
+    submission.write.mode("overwrite").option("header", True).csv(f"{folder}/submission")
+    return spark.read.schema(f"{KEY} bigint, {LABEL} double").option("header", True).csv(f"{folder}/submission")
 
 
 def _stored_or_run(spark: SparkSession, base: str, preset: str, table: str) -> DataFrame:

@@ -397,6 +397,49 @@ def validate_applications(spark: SparkSession, base: str) -> DataFrame:
     return quarantined.select("table_name", KEY, F.explode("broken_rules").alias("rule"))
 
 
+def delinquency_roll_rates(spark: SparkSession, base: str) -> DataFrame:
+    """How external credits move between payment statuses from one month to the next.
+
+    Two rows of one credit in directly following months are a transition; ``share`` is
+    taken over all transitions from the same status. Exact repeats count once.
+    """
+    months = Tables(spark, base).bureau_balance.select("SK_ID_BUREAU", "MONTHS_BALANCE", "STATUS").distinct()
+    earlier = months.select("SK_ID_BUREAU", (F.col("MONTHS_BALANCE") + 1).alias("MONTHS_BALANCE"),
+                            F.col("STATUS").alias("from_status"))
+    counts = (earlier.join(months, ["SK_ID_BUREAU", "MONTHS_BALANCE"])
+              .groupBy("from_status", F.col("STATUS").alias("to_status")).agg(F.count("*").alias("n_transitions")))
+    total = F.sum("n_transitions").over(Window.partitionBy("from_status"))
+    return counts.withColumn("share", F.col("n_transitions") / total)
+
+
+def applicant_month_panel(spark: SparkSession, base: str) -> DataFrame:
+    """Each applicant's credit history by month: loans here, cards, and credits elsewhere.
+
+    The three monthly tables are stacked and aggregated once, so an applicant's month
+    is one row whichever tables hold it. Exact repeats count once; credits without an
+    applicant are left out.
+    """
+    t = Tables(spark, base)
+    owners = t.bureau.select("SK_ID_BUREAU", KEY).where(F.col(KEY).isNotNull()).distinct()
+    month = [KEY, "MONTHS_BALANCE"]
+    pos = t.pos_cash_balance.distinct().select(*month, F.lit("pos").alias("source"), F.col("SK_DPD").alias("pos_dpd"))
+    cards = t.credit_card_balance.distinct().select(
+        *month, F.lit("card").alias("source"), F.col("SK_DPD").alias("card_dpd"), "AMT_BALANCE",
+        "AMT_CREDIT_LIMIT_ACTUAL")
+    external = t.bureau_balance.distinct().join(owners, "SK_ID_BUREAU").select(
+        *month, F.lit("external").alias("source"), "STATUS")
+    rows = pos.unionByName(cards, True).unionByName(external, True)
+    return rows.groupBy(*month).agg(
+        F.count_if(F.col("source") == "pos").alias("pos_loans"),
+        F.max("pos_dpd").cast("int").alias("pos_worst_dpd"),
+        F.count_if(F.col("source") == "card").alias("cards"),
+        F.sum("AMT_BALANCE").cast("double").alias("card_balance"),
+        F.sum("AMT_CREDIT_LIMIT_ACTUAL").cast("long").alias("card_limit"),
+        F.max("card_dpd").cast("int").alias("card_worst_dpd"),
+        F.count_if(F.col("source") == "external").alias("external_credits"),
+        F.count_if(F.col("STATUS").startswith("dpd")).alias("external_past_due"))
+
+
 def infinite_ratio_columns(spark: SparkSession, base: str) -> DataFrame:
     """Ratio columns holding +-infinity when x/0 is infinite, per part (train or test)."""
     t = Tables(spark, base)
