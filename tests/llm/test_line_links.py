@@ -1,0 +1,34 @@
+"""Near-equal lines are found as comparing all pairs would find them."""
+
+from __future__ import annotations
+
+import random
+from itertools import combinations
+
+import pytest
+from pyspark.sql import functions as F
+
+from riskloom.llm.lines import near_lines
+
+
+@pytest.mark.parametrize("max_edits", [1, 2])
+def test_links_equal_a_comparison_of_all_pairs(spark, max_edits):
+    """Made-up lines, each with random edits at any place, ends and repeated letters included."""
+    rng = random.Random(max_edits)
+    lines = {"aaaaaaaaaaaaaaaaaaaaaa", "aaaaaaaaaaaaaaaaaaaaa", "baaaaaaaaaaaaaaaaaaaab"}
+    for _ in range(12):
+        line = "".join(rng.choice("abc é") for _ in range(rng.randint(20, 31)))
+        lines.add(line)
+        for _ in range(8):
+            edited = list(line)
+            for _ in range(rng.randint(1, max_edits + 1)):
+                at = rng.randrange(len(edited))
+                edited[at:at + rng.randint(0, 1)] = rng.choice(["", "x", "a"])
+            lines.add("".join(edited))
+    rows = spark.createDataFrame(list(enumerate(sorted(lines))), "node long, line string")
+    pairs = spark.createDataFrame([(a, b, x, y) for (a, x), (b, y) in combinations(enumerate(sorted(lines)), 2)],
+                                  "a long, b long, x string, y string")
+    expected = pairs.where(F.levenshtein("x", "y") <= max_edits).select("a", "b").collect()
+    found = near_lines(rows, max_edits).collect()
+    assert len(expected) > 50
+    assert sorted(map(tuple, found)) == sorted(map(tuple, expected))
