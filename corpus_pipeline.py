@@ -38,18 +38,22 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Documents without an id stay, one of each text.
     """
-    surplus = (simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-               .where("id <> component").select(F.col("id").alias("doc_id")).distinct())
-    return (docs.join(surplus, "doc_id", "left_anti")
-            .withColumn("_text", F.when(F.col("doc_id").isNull(), F.xxhash64("text")))
-            .dropDuplicates(["doc_id", "_text"]).select(docs.columns))
+    rows = docs.withColumn("_row", decontamination.row_key())
+    named = rows.where("doc_id IS NOT NULL")
+    groups = simhash.near_duplicates(named, shingle_words=3, max_bits=3, id_col="_row").select(
+        F.col("id").alias("_row"), "component").distinct()
+    members = materialize(groups.join(named.select("_row", "doc_id").distinct(), "_row"), "group-members")
+    first = members.groupBy("component").agg(F.min(F.struct("doc_id", "_row")).alias("first"))
+    surplus = members.join(first, "component").where("_row <> first._row").select("_row")
+    return rows.join(surplus, "_row", "left_anti").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaking = decontamination.matches(docs, items).select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(leaking, "doc_id", "left_anti").select(docs.columns)
+    rows = docs.withColumn("_row", decontamination.row_key())
+    leaking = decontamination.matches(rows, items, "_row").select(F.col("id").alias("_row")).distinct()
+    return rows.join(leaking, "_row", "left_anti").select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ lie within the document, and the words there must equal the window. Rarity is co
 documents. Only DataFrame functions are used.
 
 Defined results: NULL texts and texts without a word match nothing, as documents and as items;
-repeated documents are all returned, and rows that share an id count as one document's texts;
-items that share a window are all reported; other columns are ignored; an empty benchmark leaves
+repeated documents are all returned; rows that share an id, or have none, are judged each by its
+own text; items that share a window are all reported; other columns are ignored; an empty benchmark leaves
 every document clean.
 """
 
@@ -35,6 +35,11 @@ def words(text: str) -> Column:
     return F.array_remove(F.split(plain, NOT_A_WORD), "")
 
 
+def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """A number that only rows with the same id and text share, and so the same matches."""
+    return F.xxhash64(id_col, F.coalesce(text_col, F.lit("")))
+
+
 def windows(items: DataFrame, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
     """(item, window) for all windows of all items."""
     texts = items.select(F.col(id_col).alias("item"), words(text_col).alias("words")).where("size(words) > 0")
@@ -78,14 +83,14 @@ def matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col:
 def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   item_col: str = "item_id") -> DataFrame:
     """(id, n_words, n_hit, items) of every document: its words, those inside an occurrence, and whose they are."""
-    spans = matches(docs, items, id_col, text_col, item_col).groupBy("id").agg(
+    keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), row_key(id_col, text_col).alias("row"))
+    spans = matches(keyed, items, "row", "text", item_col).groupBy("id").agg(
         F.collect_set(F.struct("start", "words")).alias("spans"), F.collect_set("item").alias("items"))
     covered = F.size(F.array_distinct(F.flatten(F.transform(
         "spans", lambda span: F.sequence(span["start"], span["start"] + span["words"] - 1)))))
-    hit = spans.where("id IS NOT NULL").select("id", covered.alias("n_hit"), "items")
-    sizes = docs.select(F.col(id_col).alias("id"),
-                        F.coalesce(F.regexp_count(text_col, F.lit(ANY_CASE_WORD)), F.lit(0)).alias("n_words"))
-    return sizes.join(hit, "id", "left").select(
+    hit = spans.select(F.col("id").alias("row"), covered.alias("n_hit"), "items")
+    sizes = keyed.select("id", "row", F.coalesce(F.regexp_count("text", F.lit(ANY_CASE_WORD)), F.lit(0)).alias("n_words"))
+    return sizes.join(hit, "row", "left").select(
         "id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array()).alias("items"))
 
 

@@ -53,6 +53,18 @@ def test_components_of_chains_and_stars(spark):
     assert found == {i: 100 for i in range(100, 141)} | {i: 7 for i in [7, *range(200, 260)]}
 
 
+def test_pipeline_judges_rows_without_own_id_by_their_text(spark, tmp_path):
+    spark.createDataFrame([(1, "tiny item")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, "a tiny item"), (None, "clean"), (3, "tiny item"), (3, "clean too"), (4, ""), (5, ""),
+                                  (5, "text of an id that an empty row has as well")], "doc_id long, text string")
+    clean = corpus_pipeline.without_benchmark(spark, docs, str(tmp_path))
+    assert sorted(row.text for row in clean.collect()) == sorted(
+        ["clean", "clean too", "", "", "text of an id that an empty row has as well"])
+    left = corpus_pipeline.one_of_each_group(spark, docs, str(tmp_path)).collect()
+    assert sorted((row.doc_id or 0, row.text) for row in left) == sorted(
+        (doc_id or 0, text) for doc_id, text in {tuple(row) for row in docs.collect()} - {(5, "")})
+
+
 def test_pipeline_stages_keep_columns_and_take_effect(spark, odd_dir):
     source = spark.read.parquet(f"{odd_dir}/documents.parquet")
     docs, left = source, [source.count()]

@@ -148,6 +148,23 @@ def test_repeated_lines_keep_the_first(spark, odd_docs, no_docs):
     assert lines.remove_repeated_lines(no_docs).count() == 0
 
 
+def test_rows_without_own_id_lose_only_their_repeated_lines(spark):
+    shared = "a line that several documents hold"
+    texts = [(None, f"top\n{shared}"), (None, f"{shared}\nunique, second line"), (None, f"{shared}\nanother unique line"),
+             (7, "one text of this id\nits end"), (7, f"{shared}\nother text of this id"), (8, "same row"), (8, "same row")]
+    docs = spark.createDataFrame([(*row, "") for row in texts], DOCS).coalesce(1)
+    got = sorted(row.text for row in lines.remove_repeated_lines(docs).collect())
+    assert got == sorted([f"top\n{shared}", "unique, second line", "another unique line", "one text of this id\nits end",
+                          "other text of this id", "same row", ""])
+
+
+def test_contamination_is_found_without_own_id(spark):
+    items = spark.createDataFrame([(1, "tiny item")], "item_id long, text string")
+    docs = spark.createDataFrame([(None, "a tiny item", ""), (None, "clean", ""), (3, "tiny item", ""), (3, "clean too", "")], DOCS)
+    got = sorted((row.id or 0, row.n_words, row.n_hit) for row in decontamination.contamination(docs, items).collect())
+    assert got == [(0, 1, 0), (0, 3, 2), (3, 2, 0), (3, 2, 2)]
+
+
 def test_contamination_counts_words_inside_windows(spark, odd_docs, no_docs):
     item = "Zero one two three four five six seven eight nine ten"
     items = spark.createDataFrame([(1, item, 0), (2, "Tiny ITEM", 0), (3, None, 0), (4, "?!", 0), (5, item, 0)],
