@@ -28,11 +28,12 @@ from riskloom.session import materialize
 
 UNKNOWN = "und"
 
-#: About so many labelled texts, chosen by a hash of their text, are learned from.
+#: About so many labelled texts, chosen by a hash of their text, are learned from. Each language has
+#: an equal part of them, but no fewer than LANGUAGE_TEXTS, or all its texts if it has fewer.
 TRAINING_TEXTS = 20_000
-#: Words and n-grams below this share of a language's are not learned, nor are rarer languages.
+LANGUAGE_TEXTS = 100
+#: Words and n-grams below this share of a language's are not learned.
 TERM_SHARE = 1e-5
-LANGUAGE_SHARE = 1e-3
 LONGEST_GRAM = 5
 #: Evidence is averaged over the words of a text and counts as that of so many words.
 SCORED_WORDS = 10
@@ -98,17 +99,19 @@ def train(docs: DataFrame, usable: Column | None = None, text_col: str = "text",
           lang_col: str = "lang") -> LanguageModel:
     """Learn from the texts with a language, of the rows where ``usable`` holds.
 
-    The model's size is bounded by the shares above, whatever the size of the corpus.
+    Every language with a text is learned, however rare. The model's size depends on the number
+    of languages, not on the size of the corpus.
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()
                           & (F.lit(True) if usable is None else usable))
-    sizes = {row[0]: row[1] for row in labelled.groupBy(lang_col).count().collect()}
-    total = sum(sizes.values())
-    languages = sorted(lang for lang, size in sizes.items() if size >= LANGUAGE_SHARE * total)
-    step = max(1, total // TRAINING_TEXTS)
-    words = (labelled.where(F.col(lang_col).isin(languages) & (F.pmod(F.xxhash64(text_col), F.lit(step)) == 0))
-             .select(F.col(lang_col).alias("lang"),
-                     F.explode(F.regexp_extract_all(F.lower(text_col), F.lit(r"(\p{L}+)"))).alias("term"))
+    labelled = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    # Copies count once: a hash chooses all of them or none.
+    sizes = materialize(labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")), "languages")
+    languages = sorted(row.lang for row in sizes.select("lang").collect())
+    part = max(LANGUAGE_TEXTS, TRAINING_TEXTS // max(1, len(languages)))
+    step = F.greatest(F.floor(F.col("texts") / part), F.lit(1))
+    words = (labelled.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("text"), step) == 0)
+             .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("term"))
              .groupBy("lang", "term").agg(F.count("*").alias("n")))
     words = materialize(words, "language-words")
     terms = [_log_shares(words, languages)]

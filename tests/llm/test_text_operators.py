@@ -207,6 +207,16 @@ def test_language_is_learned_and_backs_off(spark, sf001, odd_docs):
     assert {row.lang_pred for row in language.identify(odd_docs, nothing).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    common = spark.range(30_000).select(F.concat(F.lit("the text with number "), F.hex("id")).alias("text"), F.lit("en").alias("lang"))
+    rare = spark.createDataFrame([("η γλώσσα του κειμένου", "el"), ("язык этого текста", "ru")], "text string, lang string")
+    model = language.train(common.union(rare))
+    asked = spark.createDataFrame([("ένα άλλο κείμενο",), ("другой текст",), ("another text",)], "text string")
+    got = language.identify(asked, model).collect()
+    assert [row.lang_pred for row in got] == ["el", "ru", "en"]
+    assert all(row.score > 0.5 for row in got)
+
+
 def test_toxic_texts_score_high(spark, data_dir, odd_docs):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
     model = toxicity.train(docs, labels, ~toxicity.held_out())
