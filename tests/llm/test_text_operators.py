@@ -137,6 +137,28 @@ def test_near_lines_equal_all_pairs(spark):
         assert {tuple(sorted(row)) for row in lines.near_lines(rows, edits).collect()} == want
 
 
+def test_long_lines_may_differ_in_more_places(spark):
+    rng = np.random.default_rng(5)
+    found = {}
+    for length in (77, 79, 81, 158, 161, 319, 322):
+        for _ in range(3):
+            line = rng.choice(list("abcdetan "), length).tolist()
+            for changes in (0, 0, 1, 2, 3, 4, 5):
+                own = line.copy()
+                for _ in range(changes):
+                    own[int(rng.integers(len(own)))] = str(rng.choice(["", "x", "yz"]))
+                found.setdefault("".join(own), len(found))
+    rows = spark.createDataFrame([(node, line) for line, node in found.items()], "node long, line string")
+    pairs = rows.crossJoin(rows.select(F.col("node").alias("b"), F.col("line").alias("other"))).where("node < b").select(
+        "node", "b", F.greatest(F.length("line"), F.length("other")).alias("length"), F.levenshtein("line", "other").alias("edits"))
+    want = {(row.node, row.b) for row in pairs.collect()
+            if row.edits <= 1 + sum(row.length >= least for least in (80, 160, 320))}
+    assert {tuple(sorted(row)) for row in lines.near_lines(rows, 1).collect()} == want
+    notice = "All rights to this text are reserved by its authors. " * 6
+    docs = spark.createDataFrame([(1, notice + "10 May", ""), (2, notice + "23 May", "")], DOCS)
+    assert {row.doc_id: row.text for row in lines.remove_repeated_lines(docs).collect()} == {1: notice + "10 May", 2: ""}
+
+
 def test_repeated_lines_keep_the_first(spark, odd_docs, no_docs):
     notice = "Copyright 2023 by the authors of this text"
     docs = spark.createDataFrame([(3, f"{notice}\nown line\n\nshort", "a"), (1, f"first\n{notice.replace('3', '4')}", "b"),
