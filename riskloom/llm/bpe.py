@@ -46,7 +46,7 @@ CACHED_WORDS = 200_000
 COUNT_BYTES = 8_000_000
 
 
-def _byte_symbols() -> list[str]:
+def byte_symbols() -> list[str]:
     """The printable character that stands for each byte in a byte-level vocabulary."""
     plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b]
     other = iter(range(256, 512))
@@ -65,7 +65,7 @@ class Bpe:
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, special)) + ")")
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.pieces = regex.compile(pattern.replace(r"\s", r"\p{White_Space}")).findall
-        symbols = _byte_symbols()
+        symbols = byte_symbols()
         self.inner = [vocabulary[symbol] for symbol in symbols]
         self.last = [vocabulary[symbol + suffix] for symbol in symbols]
         self.ranks = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(model["merges"])}
