@@ -38,8 +38,13 @@ from riskloom.session import materialize
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 
+#: How the byte-level tokenizer splits a text before it merges.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 #: Tokens of the first tokenizer between the places that are aligned in step.
 LANE_TOKENS = 256
+#: Aligned documents are read in parts of about so many links.
+PART_LINKS = 1_000_000
 #: Id pairs with this share of all links are handed to every task, so 500,000 at most.
 PAIR_SHARE = 2e-6
 
@@ -47,23 +52,25 @@ A_MOVES, B_MOVES, NEW_GROUP = 1, 2, 3
 
 
 class Tokenizers:
-    """A byte-level and a piece tokenizer, with the bytes of each of their tokens."""
+    """A byte-level and a piece tokenizer, with the bytes of each of their tokens.
+
+    The ids of the byte-level one rise in the order of its merges, as is usual.
+    """
 
     def __init__(self, byte_path: str, piece_path: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.a = Tokenizer.from_file(byte_path)
-        self.a.encode_special_tokens = True
-        self.a.no_truncation()
-        self.a.no_padding()
-        self.b = SentencePieceProcessor(model_file=piece_path)
         octet = {symbol: value for value, symbol in enumerate(byte_symbols())}
-        vocabulary = json.loads(Path(byte_path).read_text(encoding="utf-8"))["model"]["vocab"]
-        self.a_bytes = [b""] * (max(self.a.get_vocab().values()) + 1)
-        for token, number in vocabulary.items():
-            self.a_bytes[number] = bytes(map(octet.__getitem__, token)) if set(token) <= octet.keys() else b""
+        spec = json.loads(Path(byte_path).read_text(encoding="utf-8"))
+        special = {token["content"] for token in spec["added_tokens"]}
+        ranks = {bytes(map(octet.__getitem__, token)): number
+                 for token, number in spec["model"]["vocab"].items() if token not in special}
+        self.a = Encoding(byte_path, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.b = SentencePieceProcessor(model_file=piece_path)
+        self.a_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, number in ranks.items():
+            self.a_bytes[number] = token
         self.b_bytes = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i) else
                         self.b.id_to_piece(i).replace("▁", " ").encode() for i in range(self.b.get_piece_size())]
         self.a_lengths, self.b_lengths = (np.fromiter(map(len, side), np.int64, len(side))
@@ -72,7 +79,7 @@ class Tokenizers:
     def encode(self, texts: list[bytes]) -> tuple[list[list[int]], list[list[int]]]:
         """The ids of each text from both tokenizers, none where they do not give it back."""
         plain = [text.decode("utf-8", "replace") for text in texts]
-        a = [found.ids for found in self.a.encode_batch_fast([" " + text for text in plain], add_special_tokens=False)]
+        a = [self.a.encode_ordinary(" " + text) for text in plain]
         b = self.b.encode(plain, num_threads=1)
         for row, text in enumerate(texts):
             want = b" " + text
@@ -172,19 +179,44 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, id_
                                      "a array<int>, b array<int>, moves array<tinyint>")
 
 
-def _linked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """(id pair of every link, links of each document) of a batch of aligned tokens."""
-    a, b, moves = (batch.column(name).flatten().to_numpy() for name in ("a", "b", "moves"))
-    pairs = a[np.cumsum(moves & A_MOVES > 0) - 1].astype(np.int64) << 32 | b[np.cumsum(moves & B_MOVES > 0) - 1]
-    return pairs, np.diff(batch.column("moves").offsets.to_numpy())
+class _Links:
+    """Some aligned documents as flat arrays, with the bounds of each document in them."""
+
+    def __init__(self, batch: pa.RecordBatch) -> None:
+        self.batch = batch
+        for name in ("a", "b", "moves"):
+            column = batch.column(name)
+            cuts = column.offsets.to_numpy().astype(np.int64)
+            setattr(self, name, column.flatten().to_numpy())
+            setattr(self, f"{name}_cuts", cuts - cuts[0])
+        self.a_at = np.cumsum(self.moves & A_MOVES > 0) - 1
+        self.b_at = np.cumsum(self.moves & B_MOVES > 0) - 1
+
+    def pairs(self) -> np.ndarray:
+        """The id pair of every link."""
+        return self.a[self.a_at].astype(np.int64) << 32 | self.b[self.b_at]
+
+    def per_document(self, values: np.ndarray) -> pa.Array:
+        """The sums of a value of every link by document."""
+        return pa.array(np.diff(np.r_[0, np.cumsum(values, dtype=np.int64)][self.moves_cuts]))
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[_Links]:
+    """Batches of aligned documents in parts of bounded size; a longer document is a part of its own."""
+    for batch in batches:
+        ends, start = batch.column("moves").offsets.to_numpy(), 0
+        while start < batch.num_rows:
+            end = max(int(np.searchsorted(ends, ends[start] + PART_LINKS, "right")) - 1, start + 1)
+            yield _Links(batch.slice(start, end - start))
+            start = end
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
     """(pair, b, n): how many links of the corpus join two ids; ``pair`` is A's id shifted by 32 bits, and B's."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs, n = np.unique(_linked(batch)[0], return_counts=True)
+        for part in _parts(batches):
+            pairs, n = np.unique(part.pairs(), return_counts=True)
             yield pa.record_batch([pa.array(pairs), pa.array(n)], names=["pair", "n"])
 
     found = map_batches(aligned.select("a", "b", "moves"), count, "pair long, n long")
@@ -210,19 +242,17 @@ def weigh_links(aligned: DataFrame, row_col: str, share: float = PAIR_SHARE) ->
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, known_n, best_n = shared.value
-        for batch in batches:
-            (pairs, sizes), rows = _linked(batch), batch.column("row").to_numpy()
+        for part in _parts(batches):
+            pairs, rows = part.pairs(), part.batch.column("row").to_numpy()
             place = np.searchsorted(known, pairs)
             found = np.r_[known, -1][place] == pairs
             n = np.where(found, np.r_[known_n, 0][place], 0)
-            cuts = np.cumsum([0, *sizes])
-            sums = np.diff(np.r_[0, np.cumsum(n)][cuts])
-            tops = np.diff(np.r_[0, np.cumsum(found & (n == best_n[pairs & (2**32 - 1)]))][cuts])
+            sums, tops = part.per_document(n), part.per_document(found & (n == best_n[pairs & (2**32 - 1)]))
             rare = np.flatnonzero(~found)
-            owner = rows[np.searchsorted(cuts, rare, "right") - 1]
+            owner = rows[np.searchsorted(part.moves_cuts, rare, "right") - 1]
+            nothing = pa.array(np.zeros(len(rare), np.int64))
             yield pa.record_batch(
-                [pa.array(np.r_[rows, owner]), pa.array(np.r_[tops, np.zeros(len(rare), np.int64)]),
-                 pa.array(np.r_[sums, np.zeros(len(rare), np.int64)]),
+                [pa.array(np.r_[rows, owner]), pa.concat_arrays([tops, nothing]), pa.concat_arrays([sums, nothing]),
                  pa.array(np.r_[np.zeros(len(rows), np.int64), pairs[rare]], mask=np.arange(len(rows) + len(rare)) < len(rows))],
                 names=["row", "n_best", "count_sum", "pair"])
 
@@ -235,35 +265,34 @@ def weigh_links(aligned: DataFrame, row_col: str, share: float = PAIR_SHARE) ->
             .groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum")))
 
 
-def _written(numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Each id in decimals with the mark that follows it."""
-    return np.char.add(numbers.astype("S10"), ends)
+@functools.lru_cache(1)
+def _written(ids: int) -> list[bytes]:
+    """Every id below ``ids`` in decimals, followed by each of the three marks."""
+    return [b"%d%c" % (number, mark) for number in range(ids) for mark in b",|;"]
 
 
 def group_digests(aligned: DataFrame) -> DataFrame:
     """(row, counts of tokens, groups and links, digest of the groups written out) of aligned documents."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b, moves = (batch.column(name).flatten().to_numpy() for name in ("a", "b", "moves"))
-            a_cuts, b_cuts, cuts = (batch.column(name).offsets.to_numpy() for name in ("a", "b", "moves"))
-            begins = moves == NEW_GROUP
-            a_group = np.cumsum(begins)[moves & A_MOVES > 0]
-            b_group = np.cumsum(begins)[moves & B_MOVES > 0]
-            # A group is written as its ids of A, then those of B.
-            order = np.lexsort((np.r_[np.zeros(len(a), np.int8), np.ones(len(b), np.int8)], np.r_[a_group, b_group]))
-            marks = np.r_[np.where(np.diff(a_group, append=-1) != 0, 1, 0), np.where(np.diff(b_group, append=-1) != 0, 2, 0)]
-            codes = (np.r_[a, b].astype(np.int64) * 3 + marks)[order]
-            distinct, at = np.unique(codes, return_inverse=True)
-            words = _written(distinct // 3, np.array([b",", b"|", b";"])[distinct % 3]).tolist()
-            written = [words[k] for k in at.tolist()]
-            groups = np.diff(np.r_[0, np.cumsum(begins)][cuts])
-            tokens = (a_cuts + b_cuts).tolist()
-            digests = [hashlib.sha256(b"".join(written[start:end])[:-1]).hexdigest() if end > start else ""
-                       for start, end in zip(tokens, tokens[1:])]
+        for part in _parts(batches):
+            a, b, begins = part.a, part.b, part.moves == NEW_GROUP
+            a_first, b_first = np.r_[part.a_at[begins], len(a)], np.r_[part.b_at[begins], len(b)]
+            a_group, b_group = (np.repeat(np.arange(len(first) - 1), np.diff(first)) for first in (a_first, b_first))
+            # A group is written as its ids of A, parted by commas and ended by a bar, then those of B.
+            codes = np.empty(len(a) + len(b), np.int64)
+            codes[np.arange(len(a)) + b_first[a_group]] = 3 * a.astype(np.int64)
+            codes[np.arange(len(b)) + a_first[b_group + 1]] = 3 * b.astype(np.int64)
+            ends = a_first[1:] + b_first[1:]
+            codes[ends - np.diff(b_first) - 1] += 1
+            codes[ends - 1] += 2
+            words = _written(1 << int(codes.max(initial=0) // 3).bit_length())
+            cuts = (part.a_cuts + part.b_cuts).tolist()
+            digests = [hashlib.sha256(b"".join(map(words.__getitem__, codes[start:end].tolist()))[:-1]).hexdigest()
+                       if end > start else "" for start, end in zip(cuts, cuts[1:])]
             yield pa.record_batch(
-                [batch.column("row"), pa.array(np.diff(a_cuts).astype(np.int64)), pa.array(np.diff(b_cuts).astype(np.int64)),
-                 pa.array(groups), pa.array(np.diff(cuts).astype(np.int64)), pa.array(digests, pa.string())],
+                [part.batch.column("row"), *(pa.array(np.diff(own)) for own in (part.a_cuts, part.b_cuts)),
+                 part.per_document(begins), pa.array(np.diff(part.moves_cuts)), pa.array(digests, pa.string())],
                 names=["row", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"])
 
     return map_batches(aligned.select("row", "a", "b", "moves"), digest,

@@ -10,6 +10,7 @@ from itertools import accumulate
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from riskloom.llm import alignment, exact, periods
 from riskloom.session import materialize
@@ -149,5 +150,8 @@ def test_links_are_weighed_over_the_corpus(spark, sf0001, odd_docs, no_docs):
     text = {row.doc_id: row.text for row in docs.collect()}
     assert all(b"".join(map(both.a_bytes.__getitem__, row.a)) == (b" " + text[number].encode() if row.a else b"")
                for number, row in rows.items())
+    library = Tokenizer.from_file(paths[0])
+    library.encode_special_tokens = True
+    assert all(row.a == library.encode(" " + text[number]).ids for number, row in rows.items() if row.a)
     assert rows[-1].a == [] and rows[10**9].a == rows[10**9 + 1].b == [] and rows[10**9 + 7].a
     assert alignment.weigh_links(alignment.align_tokens(no_docs, *paths), "id").count() == 0
