@@ -43,8 +43,10 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 
 #: Tokens of the first tokenizer between the places that are aligned in step.
 LANE_TOKENS = 256
+#: Texts are encoded in slices of about so many bytes.
+SLICE_BYTES = 1_000_000
 #: Aligned documents are read in parts of about so many links.
-PART_LINKS = 1_000_000
+PART_LINKS = 250_000
 #: Id pairs with this share of all links are handed to every task, so 500,000 at most.
 PAIR_SHARE = 2e-6
 
@@ -165,7 +167,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, id_
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = _tokenizers(*map(SparkFiles.get, names))
         for batch in batches:
-            for first, texts in slices(batch.column(1)):
+            for first, texts in slices(batch.column(1), SLICE_BYTES):
                 (a, a_sizes), (b, b_sizes) = map(_ragged, both.encode(texts))
                 moves = align(np.cumsum(both.a_lengths[a]), np.cumsum(both.b_lengths[b]))
                 # The links of a text are those with its tokens of A.
