@@ -51,6 +51,7 @@ PART_LINKS = 250_000
 PAIR_SHARE = 2e-6
 
 A_MOVES, B_MOVES, NEW_GROUP = 1, 2, 3
+ID = np.dtype("<u4")
 
 
 class Tokenizers:
@@ -147,15 +148,17 @@ def _ragged(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter((number for own in lists for number in own), np.int32, int(sizes.sum())), sizes
 
 
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(values))
+def _binary(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The bytes of each document's own values."""
+    ends = np.cumsum([0, *sizes * values.itemsize]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(values))])
 
 
 def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """(id, a, b, moves) of every document: its ids from both tokenizers and how they are linked.
 
-    The first link joins the first tokens; each of ``moves`` tells whether the next token of
+    Ids are stored as little-endian unsigned 32-bit integers, and moves as bytes. The first link joins the first tokens; each of ``moves`` tells whether the next token of
     A (1), of B (2) or of both (3, a new group) comes in. The piece tokenizer puts a space
     before a text, so the byte-level one gets the text with a space too.
     """
@@ -173,12 +176,23 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, id_
                 # The links of a text are those with its tokens of A.
                 before = np.searchsorted(np.cumsum(moves & A_MOVES > 0), np.cumsum([0, *a_sizes]) + 1)
                 yield pa.record_batch(
-                    [batch.column(0).slice(first, len(texts)), _lists(a, a_sizes), _lists(b, b_sizes),
-                     _lists(moves, np.diff(before))], names=["id", "a", "b", "moves"])
+                    [batch.column(0).slice(first, len(texts)), _binary(a.astype(ID), a_sizes), _binary(b.astype(ID), b_sizes),
+                     _binary(moves, np.diff(before))], names=["id", "a", "b", "moves"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return map_batches(rows, encode, f"id {rows.schema['id'].dataType.simpleString()}, "
-                                     "a array<int>, b array<int>, moves array<tinyint>")
+                                     "a binary, b binary, moves binary")
+
+
+def _flat(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all documents in a column of bytes, and where each document's begin and end."""
+    bounds = _bounds(column)
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]]
+    return data.view(kind), (bounds - bounds[0]) // kind.itemsize
+
+
+def _bounds(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64)
 
 
 class _Links:
@@ -186,11 +200,9 @@ class _Links:
 
     def __init__(self, batch: pa.RecordBatch) -> None:
         self.batch = batch
-        for name in ("a", "b", "moves"):
-            column = batch.column(name)
-            cuts = column.offsets.to_numpy().astype(np.int64)
-            setattr(self, name, column.flatten().to_numpy())
-            setattr(self, f"{name}_cuts", cuts - cuts[0])
+        self.a, self.a_cuts = _flat(batch.column("a"), ID)
+        self.b, self.b_cuts = _flat(batch.column("b"), ID)
+        self.moves, self.moves_cuts = _flat(batch.column("moves"), np.dtype(np.int8))
         self.a_at = np.cumsum(self.moves & A_MOVES > 0) - 1
         self.b_at = np.cumsum(self.moves & B_MOVES > 0) - 1
 
@@ -206,7 +218,7 @@ class _Links:
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[_Links]:
     """Batches of aligned documents in parts of bounded size; a longer document is a part of its own."""
     for batch in batches:
-        ends, start = batch.column("moves").offsets.to_numpy(), 0
+        ends, start = _bounds(batch.column("moves")), 0
         while start < batch.num_rows:
             end = max(int(np.searchsorted(ends, ends[start] + PART_LINKS, "right")) - 1, start + 1)
             yield _Links(batch.slice(start, end - start))

@@ -9,6 +9,7 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -126,7 +127,8 @@ def test_links_are_weighed_over_the_corpus(spark, sf0001, odd_docs, no_docs):
         odd_docs.select(F.col("doc_id") + 10**9, "text")).union(
         spark.createDataFrame([(-1, "a<|endoftext|>b <s> ▁")], "doc_id long, text string"))
     aligned = materialize(alignment.align_tokens(docs, *paths), "aligned")
-    rows = {row.id: row for row in aligned.collect()}
+    rows = {row.id: Row(a=np.frombuffer(row.a, alignment.ID).tolist(), b=np.frombuffer(row.b, alignment.ID).tolist())
+            for row in aligned.collect()}
     both = alignment.Tokenizers(*paths)
     links, counts = {}, Counter()
     for number, row in rows.items():
