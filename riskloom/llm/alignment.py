@@ -273,7 +273,7 @@ def weigh_links(aligned: DataFrame, row_col: str, share: float = PAIR_SHARE) ->
     parts = materialize(map_batches(aligned.select(F.col(row_col).alias("row"), "a", "b", "moves"), weigh,
                                     "row long, n_best long, count_sum long, pair long"), "link-weights")
     rare = (parts.where("pair IS NOT NULL").groupBy("row", "pair").agg(F.count("*").alias("links"))
-            .join(counts, "pair").join(best, "b")
+            .join(counts.join(best, "b"), "pair")
             .select("row", F.expr("if(n = best, links, 0)").alias("n_best"), F.expr("links * n").alias("count_sum")))
     return (parts.where("pair IS NULL").select(rare.columns).unionByName(rare)
             .groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum")))
