@@ -255,3 +255,12 @@ def test_words_follow_the_stated_pattern(odd_docs):
     for row in odd_docs.select("text", decontamination.words("text").alias("words")).collect():
         plain = re.sub("[A-Z]", lambda letter: letter[0].lower(), row.text or "")
         assert (row.words or []) == pattern.findall(plain)
+
+
+def test_line_columns_do_not_clash_and_many_repeats_end(spark):
+    many = "\n".join(["one repeated line of this text", *(f"own line {i}" for i in range(3))] * 50_000)
+    docs = spark.createDataFrame([(1, many, "a", 5, None), (2, "x\none repeated line of this text\ny", "b", 6, [1])],
+                                 "doc_id long, text string, lines string, row int, surplus array<int>")
+    got = {row.doc_id: row for row in lines.remove_repeated_lines(docs).collect()}
+    assert got[1].text == "one repeated line of this text\nown line 0\nown line 1\nown line 2"
+    assert tuple(got[2]) == (2, "x\ny", "b", 6, [1])
