@@ -142,7 +142,7 @@ def test_long_lines_may_differ_in_more_places(spark):
     found = {}
     for length in (77, 79, 81, 158, 161, 319, 322):
         for _ in range(3):
-            line = rng.choice(list("abcdetan "), length).tolist()
+            line = rng.choice(list("abcdetan " if rng.random() < 0.7 else "abéetan中"), length).tolist()
             for changes in (0, 0, 1, 2, 3, 4, 5):
                 own = line.copy()
                 for _ in range(changes):
