@@ -26,6 +26,7 @@ from tempfile import mkdtemp
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,7 @@ WORD_SHARE = 4e-6
 LONG_PIECE = 100
 CACHED_WORDS = 200_000
 COUNT_BYTES = 8_000_000
+ENCODE_BYTES = 2_000_000
 
 
 def byte_symbols() -> list[str]:
@@ -130,8 +132,15 @@ class Bpe:
                         heapq.heappush(queue, (new, left))
         return [number for number in ids if number >= 0]
 
-    def decode(self, ids: list[int]) -> str:
-        return " ".join(map(self.tokens.__getitem__, ids))
+    @functools.cached_property
+    def written(self) -> pa.Array:
+        """The text of every token."""
+        return pa.array(self.tokens, pa.string())
+
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The text of each document, whose ids lie between two of ``ends``."""
+        tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), self.written.take(pa.array(ids)))
+        return pc.binary_join(tokens, " ")
 
 
 @functools.lru_cache(2)
@@ -217,13 +226,13 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(SparkFiles.get(name), SparkFiles.get(lexicon))
         for batch in batches:
-            for first, texts in slices(batch.column(1)):
+            for first, texts in slices(batch.column(1), ENCODE_BYTES):
                 ids, sizes = encode_by_word(texts, encoder)
                 ends = np.cumsum([0, *sizes])
-                decoded = [encoder.bpe.decode(ids[start:end].tolist()) for start, end in zip(ends, ends[1:])]
                 yield pa.record_batch(
                     [batch.column(0).slice(first, len(texts)),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)), pa.array(decoded, pa.string())],
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)),
+                     encoder.bpe.decode(ids, ends)],
                     names=["id", "ids", "decoded"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
