@@ -459,9 +459,10 @@ def compact_vectors(spark: SparkSession, base: str, seed: int = TUNE_SEED) -> Co
     known = labelled.selectExpr(*[f"count({non_finite_to_null_sql(c)}) AS n{i}"
                                   for i, c in enumerate(numeric)]).first()
     numeric = [c for i, c in enumerate(numeric) if known[f"n{i}"] > 0]
-    finite = [non_finite_to_null(c).alias(c) for c in numeric]
-    labelled = labelled.select(KEY, "label", "fold0", *finite, *text)
-    test = test.select(KEY, *finite, *text)
+    # Values are indexed behind an equals sign, as MLlib refuses an empty string as a value's name.
+    clean = [*[non_finite_to_null(c).alias(c) for c in numeric], *[F.concat(F.lit("="), qcol(c)).alias(c) for c in text]]
+    labelled = labelled.select(KEY, "label", "fold0", *clean)
+    test = test.select(KEY, *clean)
     idx = [f"{c}__idx" for c in text]
     vec = [f"{c}__vec" for c in text]
     imputed = [f"{c}__imp" for c in numeric]
