@@ -31,6 +31,7 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 
 from riskloom.llm.lexicon import Lexicon, compile_lexicon
 from riskloom.llm.ragged import encode_by_word, slices
@@ -72,10 +73,33 @@ class Bpe:
         self.last = [vocabulary[symbol + suffix] for symbol in symbols]
         self.ranks = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(model["merges"])}
         self.merged = [vocabulary[a + b] for a, b in model["merges"]]
+        self.merger, self.merger_ids = self._native_merger()
         self.tokens = [""] * (max([*vocabulary.values(), *special.values()]) + 1)
         for token, number in (vocabulary | special).items():
             self.tokens[number] = token
 
+    def _native_merger(self) -> tuple[Encoding, np.ndarray]:
+        """An encoder of compiled code that merges pieces, each ended by a space, and the id of each of its ranks.
+
+        A piece holds no space, so one can stand for the end of a word: joining it to the last byte
+        ranks before all merges. The encoder joins any two neighbours that spell a token. That is the
+        same as following the list of merges if every token comes out of its own bytes, so tokens
+        that do not, and never can, are left out.
+        """
+        spelled = {number: bytes([byte]) for byte, number in enumerate(self.inner)}
+        spelled |= {number: bytes([byte]) + b" " for byte, number in enumerate(self.last)}
+        ids = [*self.inner, *self.last]
+        ranks = {spelled[number]: rank for rank, number in enumerate(ids)}
+        for (left, right), number in zip(self.ranks, self.merged):
+            spelled[number] = text = spelled[left] + spelled[right]
+            symbols = [self.inner[byte] for byte in text.removesuffix(b" ")]
+            if text.endswith(b" "):
+                symbols[-1] = self.last[text[-2]]
+            if text not in ranks and self._merge(symbols) == [number]:
+                ranks[text] = len(ids)
+                ids.append(number)
+        return Encoding("pieces", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={}), np.array(ids)
+
     def encode_word(self, word: bytes) -> list[int]:
         """The ids of a text without spaces, special tokens included."""
         ids: list[int] = []
@@ -85,15 +109,20 @@ class Bpe:
             elif part:
                 # Lower-cased letter by letter: a capital sigma never becomes a final one.
                 plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                for piece in self.pieces(plain):
-                    ids += self.merge(piece.encode("utf-8"))
+                pieces = self.pieces(plain)
+                if len(plain) <= LONG_PIECE:
+                    ids += self.merger_ids[self.merger.encode_ordinary(" ".join([*pieces, ""]))].tolist() if pieces else []
+                else:
+                    for piece in pieces:
+                        ids += self.merge(piece.encode("utf-8"))
         return ids
 
     def merge(self, piece: bytes) -> list[int]:
         """Join the pair that was learned first, leftmost first, until no known pair is left."""
         ids = [self.inner[byte] for byte in piece[:-1]] + [self.last[piece[-1]]]
-        if len(ids) > LONG_PIECE:
-            return self._merge_long(ids)
+        return self._merge_long(ids) if len(ids) > LONG_PIECE else self._merge(ids)
+
+    def _merge(self, ids: list[int]) -> list[int]:
         ranks, none = self.ranks, len(self.merged)
         while len(ids) > 1:
             pairs = [ranks.get(pair, none) for pair in zip(ids, ids[1:])]
