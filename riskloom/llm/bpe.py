@@ -68,6 +68,7 @@ class Bpe:
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, special)) + ")")
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.pieces = regex.compile(pattern.replace(r"\s", r"\p{White_Space}")).findall
+        self.pieces_and_ends = regex.compile(pattern.replace(r"\s", r"\p{White_Space}") + r"|\n").findall
         symbols = byte_symbols()
         self.inner = [vocabulary[symbol] for symbol in symbols]
         self.last = [vocabulary[symbol + suffix] for symbol in symbols]
@@ -117,6 +118,26 @@ class Bpe:
                         ids += self.merge(piece.encode("utf-8"))
         return ids
 
+    def encode_words(self, words: list[bytes]) -> list[np.ndarray]:
+        """The ids of each of many words, most of them in one go."""
+        ids: list = [None] * len(words)
+        short = []
+        for at, word in enumerate(words):
+            if len(word) > LONG_PIECE or b"<" in word:  # may hold a special token
+                ids[at] = np.array(self.encode_word(word), np.int32)
+            else:
+                short.append(at)
+        # A line feed, which no word holds, ends each word and stays a piece of its own.
+        text = b"".join([words[at] + b"\n" for at in short]).decode("utf-8", "replace")
+        pieces = self.pieces_and_ends(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+        flat = self.merger_ids[self.merger.encode_ordinary(" ".join([*pieces, ""]))] if pieces else np.empty(0, np.int64)
+        flat = flat.astype(np.int32)
+        start = 0
+        for at, end in zip(short, np.flatnonzero(flat == self.last[10]).tolist(), strict=True):
+            ids[at] = flat[start:end]
+            start = end + 1
+        return ids
+
     def merge(self, piece: bytes) -> list[int]:
         """Join the pair that was learned first, leftmost first, until no known pair is left."""
         ids = [self.inner[byte] for byte in piece[:-1]] + [self.last[piece[-1]]]
@@ -190,15 +211,14 @@ class Encoder:
         ids: list = [None] * len(words)
         for at, own in zip(known.tolist(), self.lexicon.outputs(places[known])):
             ids[at] = own
-        for at in np.flatnonzero(places < 0).tolist():
-            word = words[at]
-            if (own := self.merged.get(word)) is None:
-                if len(self.merged) >= CACHED_WORDS:
-                    self.merged.clear()
-                own = np.array(self.bpe.encode_word(word), np.int32)
-                if len(word) <= LONG_PIECE:
-                    self.merged[word] = own
-            ids[at] = own
+        unknown = np.flatnonzero(places < 0).tolist()
+        new = [words[at] for at in unknown if words[at] not in self.merged]
+        if len(self.merged) + len(new) > CACHED_WORDS:
+            self.merged.clear()
+            new = [words[at] for at in unknown]
+        self.merged.update(zip(new, self.bpe.encode_words(new)))
+        for at in unknown:
+            ids[at] = self.merged[words[at]]
         return ids
 
 
