@@ -12,8 +12,10 @@ for every statistic of it.
 
 Category shares (the mean of a one-hot dummy per group) are computed without
 materialising dummies: ``avg(CASE WHEN col = value THEN 1.0 ELSE 0.0 END)`` for
-each value in a vocabulary fitted beforehand. Expressions are SQL text so that a
-stage of hundreds of aggregates is planned in one call.
+each value in a vocabulary fitted beforehand. A column with very many values is
+counted by key and value instead, so that no row is compared with every value
+(:func:`attach_wide_shares`). Expressions are SQL text so that a stage of hundreds
+of aggregates is planned in one call.
 """
 
 from __future__ import annotations
@@ -32,8 +34,8 @@ Namer = Callable[[str, str], str]
 
 STATISTICS = ("mean", "max", "min", "sum", "var", "size", "count", "nunique")
 
-# Default bound on distinct values per encoded column before fitting refuses.
-MAX_VOCABULARY = 2000
+# Columns with more distinct values have their shares counted by key and value.
+WIDE_VOCABULARY = 200
 
 NULL_VALUE_NAME = "nan"
 
@@ -89,14 +91,15 @@ def equals(column: str, value) -> str:
 
 
 def fit_vocabularies(frames: Mapping[str, tuple[DataFrame, Sequence[str]]],
-                     max_values: int = MAX_VOCABULARY) -> dict[str, dict[str, list[str]]]:
+                     max_values: int | None = None) -> dict[str, dict[str, list[str]]]:
     """Distinct non-NULL values of string columns of several frames, in one job.
 
     ``frames`` maps a name to ``(df, columns)``. The columns are unpivoted into
     ``(name, column, value)`` rows, unioned and reduced by a partially
     aggregated ``distinct``; only the vocabularies reach the driver, sorted by
-    code point, and fitting refuses any column with more than ``max_values``
-    values instead of collecting it.
+    code point. Every value becomes a column of the result, so leave out columns of
+    free text; with ``max_values``, fitting refuses a column with more values
+    instead of collecting it.
     """
     parts, out = [], {}
     for name, (df, columns) in frames.items():
@@ -113,19 +116,22 @@ def fit_vocabularies(frames: Mapping[str, tuple[DataFrame, Sequence[str]]],
     for p in parts[1:]:
         long = long.unionByName(p)
     long = long.where(F.col("value").isNotNull()).distinct()
-    bound = max_values * sum(len(cols) for cols in out.values())
-    rows = long.limit(bound + 1).collect()
+    if max_values is not None:
+        bound = max_values * sum(len(cols) for cols in out.values())
+        long = long.limit(bound + 1)
+    rows = long.collect()
     for row in rows:
         out[row["frame"]][row["column"]].append(row["value"])
-    too_big = {(f, c): len(v) for f, cols in out.items() for c, v in cols.items()
-               if len(v) > max_values}
-    if too_big or len(rows) > bound:
-        raise ValueError(f"category columns too large to encode: {too_big}; exclude them")
+    if max_values is not None:
+        too_big = {(f, c): len(v) for f, cols in out.items() for c, v in cols.items()
+                   if len(v) > max_values}
+        if too_big or len(rows) > bound:
+            raise ValueError(f"category columns too large to encode: {too_big}; exclude them")
     return {f: {c: sorted(v) for c, v in cols.items()} for f, cols in out.items()}
 
 
 def fit_vocabulary(df: DataFrame, columns: Sequence[str],
-                   max_values: int = MAX_VOCABULARY) -> dict[str, list[str]]:
+                   max_values: int | None = None) -> dict[str, list[str]]:
     """Distinct non-NULL values of each string column, sorted by code point (one job)."""
     return fit_vocabularies({"frame": (df, columns)}, max_values)["frame"]
 
@@ -178,16 +184,45 @@ def _value_tests(vocab: Mapping[str, Sequence[str]]) -> list[str]:
     return tests
 
 
-def share_columns(vocab: Mapping[str, Sequence[str]], namer: Callable[[str, str], str],
-                  where: str | None = None) -> list[str]:
-    """Per value (plus NULL, named ``nan``): the fraction of the group's rows holding it."""
-    out = []
-    for test, name in zip(_value_tests(vocab), share_names(vocab, namer)):
-        hit = f"CASE WHEN {test} THEN 1.0D ELSE 0.0D END"
-        if where is not None:
-            hit = f"CASE WHEN {where} THEN {hit} END"
-        out.append(as_name(f"avg({hit})", name))
-    return out
+def _wide(vocab: Mapping[str, Sequence[str]]) -> list[str]:
+    return [c for c, values in vocab.items() if len(values) > WIDE_VOCABULARY]
+
+
+def share_columns(vocab: Mapping[str, Sequence[str]], namer: Callable[[str, str], str]) -> list[str]:
+    """Per value (plus NULL, named ``nan``): the fraction of the group's rows holding it.
+
+    Columns with very many values are left to :func:`attach_wide_shares`.
+    """
+    wide = _wide(vocab)
+    owners = [c for c, values in vocab.items() for _ in range(len(values) + 1)]
+    return [as_name(f"avg(CASE WHEN {test} THEN 1.0D ELSE 0.0D END)", name)
+            for owner, test, name in zip(owners, _value_tests(vocab), share_names(vocab, namer)) if owner not in wide]
+
+
+def attach_wide_shares(rolled: DataFrame, df: DataFrame, key: str, vocab: Mapping[str, Sequence[str]],
+                       namer: Callable[[str, str], str]) -> DataFrame:
+    """Add to ``rolled`` the shares of columns with very many values, which ``share_columns`` leaves out.
+
+    Rows of ``df`` are counted by key, column and value, then each key's counts become one
+    map: a key holds as many entries as it has distinct values, however many rows it has.
+    """
+    wide = _wide(vocab)
+    if not wide:
+        return rolled
+    values = F.array(*[qcol(c).cast("string") for c in wide])
+    counts = (df.where(qcol(key).isNotNull()).select(qcol(key), F.posexplode(values).alias("__column", "__value"))
+              .groupBy(key, "__column", "__value").agg(F.count(F.lit(1)).alias("__n")))
+    entry = F.struct(F.concat_ws("=", F.col("__column").cast("string"), "__value"), "__n")
+    maps = counts.groupBy(key).agg(F.map_from_entries(F.collect_list(entry)).alias("__counts"),
+                                   (F.sum("__n") / len(wide)).alias("__rows"))
+    # All shares of a key are computed by one expression: thousands of their own take Spark long to plan.
+    owners = [(c, value) for c, values in vocab.items() for value in [*values, None]]
+    chosen = [(f"{wide.index(c)}" if value is None else f"{wide.index(c)}={value}", name)
+              for (c, value), name in zip(owners, share_names(vocab, namer)) if c in wide]
+    entries = ", ".join(literal(entry_key) for entry_key, _ in chosen)
+    shares = maps.selectExpr(ident(key), f"transform(array({entries}), k -> coalesce(__counts[k], 0) / __rows) AS __shares")
+    names = [as_name(f"__shares[{at}]", name) for at, (_, name) in enumerate(chosen)]
+    return rolled.join(sql_query(shares, [ident(key), *names]), key, "left")
 
 
 def dummy_columns(vocab: Mapping[str, Sequence[str]], namer: Callable[[str, str], str]) -> list[str]:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.exprs import null_sentinel, positive_gap, qcol, ratio
 from riskloom.operators.rollup import (
-    Spec, compile_spec, equals, fit_vocabulary, numeric_columns, pack_map_sql, prefixed, rollup,
+    Spec, attach_wide_shares, compile_spec, equals, fit_vocabulary, numeric_columns, pack_map_sql, prefixed, rollup,
     share_columns, share_keys, share_names, string_columns,
 )
 from riskloom.operators.sqltext import as_name, ident
@@ -134,7 +134,7 @@ def installment_features_full(installments: DataFrame, vocab: dict | None = None
     shares = share_columns(vocab, namer)
     aggs = (compile_spec(INSTALMENT_SPEC_FULL, prefixed("INSTALL_PAYMENT_"), empty_sum_zero=True)
             + shares + [as_name("count(1)", "INSTALL_COUNT")])
-    return Rollup(rollup(rows, KEY, aggs), share_names(vocab, namer),
+    return Rollup(attach_wide_shares(rollup(rows, KEY, aggs), rows, KEY, vocab, namer), share_names(vocab, namer),
                   "INSTALL_PAYMENT_SHARES" if vocab else None, share_keys(vocab, namer))
 
 
@@ -170,8 +170,8 @@ def pos_cash_features_full(pos: DataFrame, vocab: dict | None = None) -> Rollup:
     namer = _share_namer("POP_CASH_")
     aggs = (compile_spec(POS_SPEC_FULL, prefixed("POP_CASH_"), empty_sum_zero=True)
             + share_columns(vocab, namer) + [as_name("count(1)", "POS_COUNT")])
-    return Rollup(rollup(pos, KEY, aggs), share_names(vocab, namer), "POP_CASH_SHARES",
-                  share_keys(vocab, namer))
+    return Rollup(attach_wide_shares(rollup(pos, KEY, aggs), pos, KEY, vocab, namer), share_names(vocab, namer),
+                  "POP_CASH_SHARES", share_keys(vocab, namer))
 
 
 def pos_cash_features_compact(pos: DataFrame) -> DataFrame:
@@ -191,8 +191,8 @@ def credit_card_features_full(cards: DataFrame, vocab: dict | None = None) -> Ro
     spec = [(c, ["max", "mean", "var"]) for c in numeric]
     aggs = (compile_spec(spec, prefixed("CREDIT_CARD_"), empty_sum_zero=True)
             + share_columns(vocab, namer) + [as_name("count(1)", "CREDIT_CARD_COUNT")])
-    return Rollup(rollup(cards, KEY, aggs), share_names(vocab, namer), "CREDIT_CARD_SHARES",
-                  share_keys(vocab, namer))
+    return Rollup(attach_wide_shares(rollup(cards, KEY, aggs), cards, KEY, vocab, namer), share_names(vocab, namer),
+                  "CREDIT_CARD_SHARES", share_keys(vocab, namer))
 
 
 def credit_card_features_compact(cards: DataFrame) -> DataFrame:
@@ -261,8 +261,8 @@ def previous_application_features_full(previous: DataFrame, vocab: dict | None =
         for prefix, value in PREVIOUS_SEGMENTS:
             aggs += compile_spec(PREVIOUS_SPEC_FULL, prefixed(prefix), empty_sum_zero=True,
                                  where=equals("NAME_CONTRACT_STATUS", value))
-    return Rollup(rollup(rows, KEY, aggs), share_names(vocab, namer), "PREV_APP_SHARES",
-                  share_keys(vocab, namer))
+    return Rollup(attach_wide_shares(rollup(rows, KEY, aggs), previous, KEY, vocab, namer), share_names(vocab, namer),
+                  "PREV_APP_SHARES", share_keys(vocab, namer))
 
 
 def previous_application_features_compact(previous: DataFrame) -> DataFrame:
@@ -327,8 +327,8 @@ def bureau_credit_months(balance: DataFrame, vocab: dict | None = None) -> Rollu
              as_name("min(MONTHS_BALANCE)", "MONTHS_BALANCE_MIN"),
              as_name("max(MONTHS_BALANCE)", "MONTHS_BALANCE_MAX")]
             + share_columns(vocab, namer))
-    return Rollup(rollup(balance, "SK_ID_BUREAU", aggs), share_names(vocab, namer), "STATUS_SHARES",
-                  share_keys(vocab, namer))
+    rolled = attach_wide_shares(rollup(balance, "SK_ID_BUREAU", aggs), balance, "SK_ID_BUREAU", vocab, namer)
+    return Rollup(rolled, share_names(vocab, namer), "STATUS_SHARES", share_keys(vocab, namer))
 
 
 def bureau_features_full(bureau: DataFrame, balance: DataFrame, bureau_vocab: dict | None = None,
@@ -356,7 +356,8 @@ def bureau_features_full(bureau: DataFrame, balance: DataFrame, bureau_vocab: di
     shares = month_names + share_names(bureau_vocab, outer_namer)
     keys = ([month_prefix(k, "mean") for k in months.share_keys]
             + share_keys(bureau_vocab, outer_namer))
-    return Rollup(rollup(credits, KEY, aggs), shares, "BUREAU_BALANCE_SHARES", keys)
+    rolled = attach_wide_shares(rollup(credits, KEY, aggs), bureau, KEY, bureau_vocab, outer_namer)
+    return Rollup(rolled, shares, "BUREAU_BALANCE_SHARES", keys)
 
 
 def bureau_features_compact(bureau: DataFrame, balance: DataFrame) -> DataFrame:
