@@ -14,7 +14,7 @@ import argparse
 import sys
 
 from riskloom.plans import (
-    feature_jobs, feature_table, model_jobs, reports, tuning_jobs, validation_jobs,
+    feature_jobs, feature_table, model_jobs, model_reports, reports, tuning_jobs, validation_jobs,
 )
 from riskloom.session import build_session
 from riskloom.sources import ingest
