@@ -14,14 +14,14 @@ import argparse
 import sys
 
 from riskloom.plans import (
-    feature_jobs, feature_table, model_jobs, model_reports, reports, tuning_jobs, validation_jobs,
+    drift, feature_jobs, feature_table, model_jobs, model_reports, reports, tuning_jobs, validation_jobs,
 )
 from riskloom.session import build_session
 from riskloom.sources import ingest
 from riskloom.streaming import jobs as streaming_jobs
 
 JOB_MODULES = (feature_jobs, feature_table, reports, validation_jobs, model_jobs, tuning_jobs,
-               ingest, streaming_jobs)
+               model_reports, drift, ingest, streaming_jobs)
 
 
 def find_job(name: str):
