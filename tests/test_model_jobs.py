@@ -7,6 +7,7 @@ import random
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from riskloom.operators import training
@@ -88,6 +89,14 @@ def test_stored_models_depend_on_the_setting(spark, sf0001, monkeypatch):
     assert jobs.kfold_folder(spark, sf0001, "A") != before
 
 
+def test_grid_rows_have_partitions_by_size(spark, table):
+    rows = table.selectExpr("SK_ID_CURR", "1.0 AS label", "0 AS fold0", "signal", "noise").repartition(100)
+    assembler = VectorAssembler(inputCols=["signal", "noise"], outputCol="features")
+    found = jobs.grid_rows(jobs.CompactInput(rows, rows, assembler))
+    assert found.count() == 500
+    assert found.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
+
+
 def test_combined_models_use_the_better_one(result):
     useless = result.oof.withColumn("probability", F.pmod(F.xxhash64("SK_ID_CURR"), F.lit(100)) / 100)
     held_out, scored = jobs.combine_models({"good": result.oof, "useless": useless},
