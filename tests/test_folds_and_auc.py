@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.operators.folds import assign_folds
 from riskloom.operators.metrics import binned_scores, roc_auc
@@ -63,3 +65,22 @@ def test_binned_scores_keep_order(spark):
     df = spark.createDataFrame([(float(i),) for i in range(100)], "s double")
     bins = [r["s"] for r in binned_scores(df, "s", 10).orderBy("s").collect()]
     assert bins == sorted(bins) and max(bins) <= 9
+
+
+def test_many_thresholds_cost_little_more_than_few(spark):
+    rows = spark.range(0, 150_000, 1, 1).selectExpr("id % 2 AS part", "(xxhash64(id) % 100000) / 1e5 AS score")
+
+    def seconds(bins: int) -> float:
+        start = time.monotonic()
+        top = binned_scores(rows, "score", bins, by=["part"]).agg(F.max("score")).first()[0]
+        assert 0.9 * bins < top < bins
+        return time.monotonic() - start
+
+    seconds(20)  # the first run also starts and compiles
+    assert seconds(2000) < 5 * seconds(20) + 1
+
+
+def test_bins_count_the_thresholds_below_a_score(spark):
+    rows = spark.createDataFrame([("a", float(v)) for v in range(8)] + [("a", None), ("b", None)], "g string, s double")
+    got = sorted(((r.g, r.s) for r in binned_scores(rows, "s", 4, by=["g"]).collect()), key=str)
+    assert got == [("a", 0.0)] * 3 + [("a", 1.0)] * 2 + [("a", 2.0)] * 2 + [("a", 3.0)] * 2 + [("b", None)]
