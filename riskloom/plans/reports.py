@@ -8,6 +8,7 @@ several tables union per-table aggregates, so the result is one plan.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,6 +28,7 @@ from riskloom.sources.tables import (
 )
 
 KEY = "SK_ID_CURR"
+DISTINCT_ROWS_PER_TASK = 250_000
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -412,6 +414,15 @@ def delinquency_roll_rates(spark: SparkSession, base: str) -> DataFrame:
     return counts.withColumn("share", F.col("n_transitions") / total)
 
 
+def distinct_rows(df: DataFrame, *spread_by: str) -> DataFrame:
+    """``df`` without exact repeats, compared by tasks that hold about ``DISTINCT_ROWS_PER_TASK`` rows each.
+
+    ``spread_by`` are columns that tell most rows apart. Tasks sized by compressed bytes
+    can hold many times more rows, and memory grows with them.
+    """
+    return df.repartition(max(1, math.ceil(df.count() / DISTINCT_ROWS_PER_TASK)), *spread_by).distinct()
+
+
 def applicant_month_panel(spark: SparkSession, base: str) -> DataFrame:
     """Each applicant's credit history by month: loans here, cards, and credits elsewhere.
 
@@ -422,11 +433,12 @@ def applicant_month_panel(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     owners = t.bureau.select("SK_ID_BUREAU", KEY).where(F.col(KEY).isNotNull()).distinct()
     month = [KEY, "MONTHS_BALANCE"]
-    pos = t.pos_cash_balance.distinct().select(*month, F.lit("pos").alias("source"), F.col("SK_DPD").alias("pos_dpd"))
-    cards = t.credit_card_balance.distinct().select(
+    pos = distinct_rows(t.pos_cash_balance, "SK_ID_PREV", "MONTHS_BALANCE").select(
+        *month, F.lit("pos").alias("source"), F.col("SK_DPD").alias("pos_dpd"))
+    cards = distinct_rows(t.credit_card_balance, "SK_ID_PREV", "MONTHS_BALANCE").select(
         *month, F.lit("card").alias("source"), F.col("SK_DPD").alias("card_dpd"), "AMT_BALANCE",
         "AMT_CREDIT_LIMIT_ACTUAL")
-    external = t.bureau_balance.distinct().join(owners, "SK_ID_BUREAU").select(
+    external = distinct_rows(t.bureau_balance, "SK_ID_BUREAU", "MONTHS_BALANCE").join(owners, "SK_ID_BUREAU").select(
         *month, F.lit("external").alias("source"), "STATUS")
     rows = pos.unionByName(cards, True).unionByName(external, True)
     return rows.groupBy(*month).agg(

@@ -231,3 +231,11 @@ def test_univariate_auc_keeps_empty_columns(spark, tmp_path, sf001):
            reports.univariate_feature_auc(spark, str(folder)).collect()}
     assert got["EXT_SOURCE_1"] == (0, None)
     assert got["AMT_CREDIT"][0] > 0
+
+
+def test_distinct_rows_are_spread_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(reports, "DISTINCT_ROWS_PER_TASK", 50)
+    rows = spark.range(1000).selectExpr("id % 400 AS key", "IF(id % 400 = 7, NULL, 'x') AS value")
+    found = reports.distinct_rows(rows, "key")
+    assert found.rdd.getNumPartitions() == 20
+    assert sorted(r.key for r in found.collect()) == list(range(400))
