@@ -49,6 +49,17 @@ def test_fill_values_are_means_of_the_other_folds(folds):
         assert folds.fill[fold][2:] == [0.0, 1.0]
 
 
+def test_small_folds_are_one_task(spark, table):
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "2000")
+    try:
+        found = training.make_folds(table, FEATURES, jobs.KEY, jobs.LABEL, 5, 10)
+        assert found.train(1).rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.set(size, before)
+
+
 def test_leaves_give_the_scores_of_the_whole_model(folds):
     fitted = training.fit_gbt_fold(folds, 2, jobs.LABEL, SMALL.params, 4, None)
     assert fitted.best == 4
