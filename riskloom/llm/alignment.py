@@ -51,7 +51,8 @@ PART_LINKS = 250_000
 PAIR_SHARE = 2e-6
 
 A_MOVES, B_MOVES, NEW_GROUP = 1, 2, 3
-ID = np.dtype("<u4")
+#: How ids are stored, and those of a vocabulary that has more than 65,536.
+ID, LARGE_ID = np.dtype("<u2"), np.dtype("<u4")
 
 
 class Tokenizers:
@@ -143,6 +144,11 @@ def align(a_ends: np.ndarray, b_ends: np.ndarray, lane: int = LANE_TOKENS) -> np
     return links[links > 0]
 
 
+def _id_type(vocabulary: int) -> np.dtype:
+    """The smallest type that holds every id below ``vocabulary``."""
+    return ID if vocabulary <= 1 << 16 else LARGE_ID
+
+
 def _ragged(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.fromiter(map(len, lists), np.int64, len(lists))
     return np.fromiter((number for own in lists for number in own), np.int32, int(sizes.sum())), sizes
@@ -158,9 +164,11 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, id_
                  text_col: str = "text") -> DataFrame:
     """(id, a, b, moves) of every document: its ids from both tokenizers and how they are linked.
 
-    Ids are stored as little-endian unsigned 32-bit integers, and moves as bytes. The first link joins the first tokens; each of ``moves`` tells whether the next token of
-    A (1), of B (2) or of both (3, a new group) comes in. The piece tokenizer puts a space
-    before a text, so the byte-level one gets the text with a space too.
+    Ids are stored as little-endian unsigned integers, of 16 bits for a vocabulary that fits and
+    of 32 for a larger one, and moves as bytes. The first link joins the first tokens; each of
+    ``moves`` tells whether the next token of A (1), of B (2) or of both (3, a new group) comes
+    in. The piece tokenizer puts a space before a text, so the byte-level one gets the text with
+    a space too.
     """
     context = docs.sparkSession.sparkContext
     context.addFile(byte_tokenizer)
@@ -169,6 +177,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, id_
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = _tokenizers(*map(SparkFiles.get, names))
+        a_type, b_type = _id_type(len(both.a_bytes)), _id_type(len(both.b_bytes))
         for batch in batches:
             for first, texts in slices(batch.column(1), SLICE_BYTES):
                 (a, a_sizes), (b, b_sizes) = map(_ragged, both.encode(texts))
@@ -176,7 +185,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, id_
                 # The links of a text are those with its tokens of A.
                 before = np.searchsorted(np.cumsum(moves & A_MOVES > 0), np.cumsum([0, *a_sizes]) + 1)
                 yield pa.record_batch(
-                    [batch.column(0).slice(first, len(texts)), _binary(a.astype(ID), a_sizes), _binary(b.astype(ID), b_sizes),
+                    [batch.column(0).slice(first, len(texts)), _binary(a.astype(a_type), a_sizes), _binary(b.astype(b_type), b_sizes),
                      _binary(moves, np.diff(before))], names=["id", "a", "b", "moves"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -184,11 +193,12 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, id_
                                      "a binary, b binary, moves binary")
 
 
-def _flat(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The values of all documents in a column of bytes, and where each document's begin and end."""
+def _flat(column: pa.Array, values: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``values`` numbers of all documents in a column of bytes, and where each document's begin and end."""
     bounds = _bounds(column)
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]]
-    return data.view(kind), (bounds - bounds[0]) // kind.itemsize
+    size = len(data) // max(values, 1) or 1
+    return data.view(f"<u{size}"), (bounds - bounds[0]) // size
 
 
 def _bounds(column: pa.Array) -> np.ndarray:
@@ -200,11 +210,13 @@ class _Links:
 
     def __init__(self, batch: pa.RecordBatch) -> None:
         self.batch = batch
-        self.a, self.a_cuts = _flat(batch.column("a"), ID)
-        self.b, self.b_cuts = _flat(batch.column("b"), ID)
-        self.moves, self.moves_cuts = _flat(batch.column("moves"), np.dtype(np.int8))
+        moves = batch.column("moves")
+        self.moves, self.moves_cuts = _flat(moves, int(np.ptp(_bounds(moves)[[0, -1]])))
         self.a_at = np.cumsum(self.moves & A_MOVES > 0) - 1
         self.b_at = np.cumsum(self.moves & B_MOVES > 0) - 1
+        # Every token is linked, so the links tell how many ids a column holds.
+        self.a, self.a_cuts = _flat(batch.column("a"), int(self.a_at.max(initial=-1)) + 1)
+        self.b, self.b_cuts = _flat(batch.column("b"), int(self.b_at.max(initial=-1)) + 1)
 
     def pairs(self) -> np.ndarray:
         """The id pair of every link."""

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -157,3 +158,15 @@ def test_links_are_weighed_over_the_corpus(spark, sf0001, odd_docs, no_docs):
     assert all(row.a == library.encode(" " + text[number]).ids for number, row in rows.items() if row.a)
     assert rows[-1].a == [] and rows[10**9].a == rows[10**9 + 1].b == [] and rows[10**9 + 7].a
     assert alignment.weigh_links(alignment.align_tokens(no_docs, *paths), "id").count() == 0
+
+
+def test_ids_are_stored_as_small_as_their_vocabulary_allows():
+    moves = pa.array([bytes([3, 2, 3]), b"", bytes([3])])
+    for vocabulary, size in ((50_000, 2), (1 << 16, 2), (70_000, 4)):
+        kind, last = alignment._id_type(vocabulary), vocabulary - 1
+        a, b = (pa.array([np.array(own, kind).tobytes() for own in side]) for side in (
+            ([last, 5], [], [7]), ([1, 2, last], [], [9])))
+        assert kind.itemsize == size
+        part, = alignment._parts(iter([pa.record_batch([a, b, moves], names=["a", "b", "moves"])]))
+        assert part.pairs().tolist() == [last << 32 | 1, last << 32 | 2, 5 << 32 | last, 7 << 32 | 9]
+        assert part.a_cuts.tolist() == [0, 2, 2, 3] and part.b_cuts.tolist() == [0, 3, 3, 4]
